@@ -28,6 +28,7 @@ SIGNALS = list(config.SIGNALS)
 
 
 def _typed(signal: str, raw: Column) -> Column:
+    """Clean value of a raw reading as the type of `signal` (numeric, valve or text)."""
     value = F.when(~raw.isin(*config.BAD_READINGS), raw)
     if signal == "valve":
         out = value
@@ -51,33 +52,35 @@ def signal_array(present: dict[str, Column]) -> Column:
 def day_segments(mapped: DataFrame, bounds: DataFrame) -> DataFrame:
     """Run-length encoded frame of every equipment-day, over [start_t, end_t] of `bounds`.
 
-    `mapped` holds samples with `signal`, `t` (epoch seconds), `seq` and `raw`. One shuffle on
-    the day key feeds both the per-second deduplication and the fill window; a day partition
-    holds at most one row per second that has a rule-signal sample.
+    `mapped` holds samples with `signal`, `t` (epoch seconds), `seq` and `raw`. Rows of a day
+    are sorted once by (t, seq) and filled by one window: the last row of each second then
+    holds, for every signal, its latest sample by seq at or before that second, which is
+    exactly the deduplicated fill. A day partition holds only that day's rule-signal samples.
     """
-    rule_rows = (mapped.where(F.col("signal").isin(*SIGNALS))
-                 .select(*DK, "t", "seq", "signal", "raw"))
-    anchors = bounds.select(*DK, F.col("start_t").alias("t"), "end_t")
-    rows = rule_rows.unionByName(anchors, allowMissingColumns=True).repartition(*DK)
+    rule_rows = mapped.where(F.col("signal").isin(*SIGNALS)).select(
+        *DK, "t", "seq", "signal",
+        *[_typed(s, F.col("raw")).alias(f"_v_{s}") for s in ("amp_sum", "valve", "level_l")])
+    anchors = bounds.select(*DK, F.col("start_t").alias("t"), F.lit(-1).cast("bigint").alias("seq"),
+                            F.lit(None).cast("string").alias("signal"), "end_t")
+    rows = rule_rows.unionByName(anchors, allowMissingColumns=True)
     is_sig = {s: F.col("signal") == s for s in SIGNALS}
-    sparse = rows.groupBy(*DK, "t").agg(
-        F.max("end_t").alias("_end"),
-        *[F.max_by(F.when(is_sig[s], F.struct(_typed(s, F.col("raw")).alias("v"))),
-                   F.when(is_sig[s], F.col("seq"))).alias(f"_x_{s}") for s in SIGNALS])
-    w = Window.partitionBy(*DK).orderBy("t")
+    value = {s: F.col("_v_valve") if s == "valve" else
+             F.col("_v_level_l") if s in config.TEXT_SIGNALS else F.col("_v_amp_sum") for s in SIGNALS}
+    w = Window.partitionBy(*DK).orderBy("t", "seq")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    present = {s: F.max(F.col(f"_x_{s}").isNotNull()).over(whole) for s in SIGNALS}
-    filled = sparse.select(
+    filled = rows.select(
         *DK, "t",
-        F.max("_end").over(whole).alias("end_t"),
+        F.max("end_t").over(whole).alias("end_t"),
         F.lead("t").over(w).alias("_next"),
-        *[F.last(f"_x_{s}", ignorenulls=True).over(upto).alias(f"_f_{s}") for s in SIGNALS],
-        *[present[s].alias(f"_has_{s}") for s in SIGNALS])
+        *[F.last(F.when(is_sig[s], F.struct(value[s].alias("v"))), ignorenulls=True).over(upto)
+          .alias(f"_f_{s}") for s in SIGNALS],
+        *[F.max(F.coalesce(is_sig[s], F.lit(False))).over(whole).alias(f"_has_{s}") for s in SIGNALS])
+    last_of_second = F.col("_next").isNull() | (F.col("_next") != F.col("t"))
     values = [F.when(F.col(f"_f_{s}").isNull(), F.when(F.col(f"_has_{s}"), _zero(s)))
               .otherwise(F.col(f"_f_{s}.v")).alias(s) for s in SIGNALS]
     end = F.least(F.coalesce(F.col("_next") - 1, F.col("end_t")), F.col("end_t"))
-    return (filled.where(F.col("t") <= F.col("end_t"))
+    return (filled.where(last_of_second & (F.col("t") <= F.col("end_t")))
             .select(*DK, F.col("t").alias("s"), end.alias("e"), *values,
                     signal_array({s: F.col(f"_has_{s}") for s in SIGNALS}).alias("signals")))
 

@@ -18,13 +18,20 @@ change points.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellspark import config
 
+# The kernels below run in Python workers; shipping this module by value keeps them
+# self-contained, so executors need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 GROUP = ["run_id", "day", "set_id", "rule_id"]
 HIT_SCHEMA = "run_id bigint, day date, set_id string, rule_id string, t bigint"
 

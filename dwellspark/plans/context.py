@@ -10,24 +10,61 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellspark import config
 from dwellspark.operators import episodes as ep
 from dwellspark.operators import frames, hunting, rules, samples
+from dwellspark.session import checkpoint_root
 from dwellspark.sources import day_sources, metadata, rule_sets
 from dwellspark.sources.tables import TABLE_NAMES, read_table
 
 EPISODE_KEYS = ["run_id", "day", "set_id", "rule_id"]
 
+# A day partition of the fill window holds tens of thousands of rows; above Spark's default
+# of 4096 buffered rows the window switches to a slower external buffer.
+WINDOW_BUFFER_KEY = "spark.sql.windowExec.buffer.in.memory.threshold"
+WINDOW_BUFFER_ROWS = 1 << 20
+
 
 class DwellPlan:
     """The job's tables and every derived stage, built on first use."""
 
-    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
+    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame],
+                 samples: DataFrame | None = None):
+        """`samples` replaces the samples read from lines and archives, for callers that already
+        hold typed samples (plant_no, code, day, tag_id, seq, ts, raw)."""
         self.spark = spark
         self.tables = tables
+        self._given_samples = samples
+        self._persisted: list[DataFrame] = []
+        if spark.conf.get(WINDOW_BUFFER_KEY, "4096") == "4096":
+            spark.conf.set(WINDOW_BUFFER_KEY, str(WINDOW_BUFFER_ROWS))
+
+    def reuse(self, df: DataFrame) -> DataFrame:
+        """Persist a stage read by several branches and fill it at once, so upstream work runs
+        once even when later branches start concurrently.
+
+        Persisted partitions lost with an executor are recomputed from lineage.
+        """
+        self._persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        df.count()
+        return df
+
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Materialise a result with a reliable checkpoint and release the persisted stages."""
+        checkpoint_root(self.spark)
+        out = result.checkpoint(eager=True)
+        self.release()
+        return out
+
+    def release(self) -> None:
+        """Unpersist every stage persisted by `reuse`."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "DwellPlan":
@@ -55,11 +92,14 @@ class DwellPlan:
 
     @cached_property
     def samples(self) -> DataFrame:
+        if self._given_samples is not None:
+            return self._given_samples
         return day_sources.resolve_day_sources(self.table("sample_lines"), self.table("day_archives"))
 
     @cached_property
     def mapped(self) -> DataFrame:
-        return samples.map_signals(self.samples, self.signal_map)
+        return self.reuse(samples.map_signals(self.samples, self.signal_map)
+                          .select("plant_no", "code", "day", "tag_id", "signal", "t", "seq", "raw"))
 
     @cached_property
     def bounds(self) -> DataFrame:
@@ -74,7 +114,7 @@ class DwellPlan:
     @cached_property
     def segments(self) -> DataFrame:
         windows = frames.run_day_windows(self.runs_meta, self.run_days)
-        return frames.run_segments(self.day_segments, windows)
+        return self.reuse(frames.run_segments(self.day_segments, windows))
 
     @cached_property
     def gate(self) -> DataFrame:
@@ -113,6 +153,7 @@ class DwellPlan:
         phase = rules.phase_segments(seg, rule_list)
         if phase is None:
             return None
+        phase = self.reuse(phase)
         points = hunting.change_points(phase)
         hits = hunting.hunting_hits(points)
         sections = hunting.hunting_sections(hits)

@@ -41,7 +41,7 @@ def category_episodes(spark: SparkSession, folder: str, set_id: str = config.DEF
     rule_list = plan.rules(set_id)
     if categories is not None:
         rule_list = [r for r in rule_list if r.category in categories]
-    return plan.episodes(rule_list).select(*EPISODE_COLUMNS)
+    return plan.finish(plan.episodes(rule_list).select(*EPISODE_COLUMNS))
 
 
 def _category_query(category: str):
@@ -104,7 +104,12 @@ def dwell_report_rows(spark: SparkSession, folder: str, set_id: str = config.DEF
     checkpoint_root(spark)
     plan = _plan(spark, folder)
     rule_list = plan.rules(set_id)
-    episodes = stored_episodes(plan.episodes(rule_list)).checkpoint(eager=True)
+    return summarize(plan, rule_list)
+
+
+def summarize(plan: DwellPlan, rule_list: list[rs.Rule]) -> tuple[DataFrame, DataFrame]:
+    """(stored episodes, dwell summary) of a plan, the episodes materialised once."""
+    episodes = plan.finish(stored_episodes(plan.episodes(rule_list)))
     summary = ep.dwell_summary(episodes, plan.runs_meta)
     return episodes, summary
 
@@ -141,7 +146,7 @@ def append_new_episodes(spark: SparkSession, folder: str, set_id: str = config.D
     if target is None:
         target = stored.stage_copy(spark, plan.table("prior_episodes"),
                                    f"{work_dir(spark, 'episodes')}/table", stored.EPISODE_SCHEMA)
-    episodes = stored_episodes(plan.episodes(rule_list))
+    episodes = plan.finish(stored_episodes(plan.episodes(rule_list)))
     stored.append_new(target, episodes, name="episodes", first_only=first_only)
     return target.read()
 
@@ -207,9 +212,9 @@ def ruleset_episodes(spark: SparkSession, folder: str) -> DataFrame:
     rule_list = rs.rules_of(plan.validated_rules, list(purpose))
     labels = F.create_map(*[x for k, v in purpose.items() for x in (F.lit(k), F.lit(v))])
     out = plan.episodes(rule_list, gated=False)
-    return out.select(labels[F.col("set_id")].alias("ruleset"), "run_id", "day",
-                      F.col("rule_id").alias("ctgr"), F.col("start_time").alias("start"),
-                      F.col("end_time").alias("end"), F.col("duration").alias("seconds"))
+    return plan.finish(out.select(labels[F.col("set_id")].alias("ruleset"), "run_id", "day",
+                                  F.col("rule_id").alias("ctgr"), F.col("start_time").alias("start"),
+                                  F.col("end_time").alias("end"), F.col("duration").alias("seconds")))
 
 
 def _latest_main_sets(plan: DwellPlan) -> dict[str, str]:
@@ -244,7 +249,7 @@ def plant_routed_dwell(spark: SparkSession, folder: str) -> DataFrame:
     episodes = plan.episodes(rule_list).join(run_sets, ["run_id", "set_id"], "left_semi")
     distinct = episodes.select("set_id", "run_id", "rule_id", "start_time", "end_time", "duration")
     summary = ep.dwell_summary(distinct, plan.runs_meta, keys=("set_id", "run_id", "rule_id"))
-    return summary.select("set_id", "run_id", "rule_id", "duration", "occur_pct")
+    return plan.finish(summary.select("set_id", "run_id", "rule_id", "duration", "occur_pct"))
 
 
 def ruleset_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,9 +263,9 @@ def ruleset_comparison(spark: SparkSession, folder: str) -> DataFrame:
                                                "end_time", "duration").distinct()
     sums = episodes.groupBy("set_id", "run_id", "rule_id").agg(
         F.count("*").alias("episodes"), F.sum("duration").cast("bigint").alias("duration"))
-    return (sums.join(plan.runs_meta.select("run_id", "op_hour"), "run_id", "left")
-            .select("set_id", "run_id", "rule_id", "episodes", "duration",
-                    ep.occur_pct("duration", "op_hour").alias("occur_pct")))
+    return plan.finish(sums.join(plan.runs_meta.select("run_id", "op_hour"), "run_id", "left")
+                       .select("set_id", "run_id", "rule_id", "episodes", "duration",
+                               ep.occur_pct("duration", "op_hour").alias("occur_pct")))
 
 
 def plant4_category_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,7 +280,8 @@ def plant4_category_rules(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], "run_id bigint, day date, rule_id string, start_time timestamp_ntz, "
                                          "end_time timestamp_ntz, duration bigint")
     runs4 = plan.runs_meta.where(F.col("plant_no") == 4).select("run_id")
-    return plan.episodes(plan.rules(set_id)).join(runs4, "run_id", "left_semi").select(*EPISODE_COLUMNS)
+    return plan.finish(plan.episodes(plan.rules(set_id)).join(runs4, "run_id", "left_semi")
+                       .select(*EPISODE_COLUMNS))
 
 
 def validate_rule_sets(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,10 +299,11 @@ def daily_category_dwell(spark: SparkSession, folder: str, set_id: str = config.
     plan = _plan(spark, folder)
     episodes = plan.episodes(plan.rules(set_id))
     runs = plan.runs_meta.select("run_id", "code", "plant_no")
-    return (episodes.join(runs, "run_id")
-            .groupBy("plant_no", "day", category_of("rule_id").alias("category"))
-            .agg(F.count("*").alias("episodes"), F.sum("duration").cast("bigint").alias("seconds"),
-                 F.count_distinct("run_id").alias("runs"), F.count_distinct("code").alias("equipment")))
+    return plan.finish(
+        episodes.join(runs, "run_id")
+        .groupBy("plant_no", "day", category_of("rule_id").alias("category"))
+        .agg(F.count("*").alias("episodes"), F.sum("duration").cast("bigint").alias("seconds"),
+             F.count_distinct("run_id").alias("runs"), F.count_distinct("code").alias("equipment")))
 
 
 def longest_episodes(spark: SparkSession, folder: str, set_id: str = config.DEFAULT_SET_ID,
@@ -312,9 +319,9 @@ def longest_episodes(spark: SparkSession, folder: str, set_id: str = config.DEFA
                 .withColumn("category", category_of("rule_id")))
     w = Window.partitionBy("category").orderBy(
         F.col("duration").desc(), F.col("run_id"), F.col("start_time"), F.col("rule_id"))
-    return (episodes.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-            .select("category", F.col("rank").cast("int"), "run_id", "code", "rule_id",
-                    "start_time", "end_time", "duration"))
+    return plan.finish(episodes.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+                       .select("category", F.col("rank").cast("int"), "run_id", "code", "rule_id",
+                               "start_time", "end_time", "duration"))
 
 
 def equipment_rule_dwell(spark: SparkSession, folder: str, set_id: str = config.DEFAULT_SET_ID) -> DataFrame:

@@ -6,15 +6,22 @@ text is split into lines and parsed by the same column expressions as folder fil
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dwellspark.sources.tag_files import DAY_KEYS, SAMPLE_COLUMNS, parse_lines, path_keys
 
+# The kernels below run in Python workers; shipping this module by value keeps them
+# self-contained, so executors need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Archives per Arrow batch sent to the unzip workers; a small number bounds worker memory
 # whatever the size of a single archive.
 ARCHIVES_PER_BATCH = 16

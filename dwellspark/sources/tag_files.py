@@ -17,27 +17,32 @@ SAMPLE_COLUMNS = ("plant_no", "code", "day", "tag_id", "seq", "ts", "raw")
 DAY_KEYS = ("plant_no", "code", "day")
 
 
+def _part(path: Column, i: int) -> Column:
+    """The i-th '/'-separated part of a path (1-based)."""
+    return F.substring_index(F.substring_index(path, "/", i), "/", -1)
+
+
+def _yyyymmdd(text: Column) -> Column:
+    return F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2),
+                       F.substring(text, 7, 2)).try_cast("date")
+
+
 def path_keys(path: Column, suffix: str) -> dict[str, Column]:
-    """Keys of a day path 'p0N/CODE/YYYYMMDD<suffix>' (folder) or 'p0N/CODE/YYYYMMDD/TAG.dat'."""
-    parts = F.split(path, "/")
-    plant = F.element_at(parts, 1)
+    """Keys of a day path: 'p0N/CODE/YYYYMMDD/TAG.dat' (suffix '.dat') or 'p0N/CODE/YYYYMMDD.zip'.
+
+    Plain substring functions, no regular expressions: the keys are computed for every line.
+    """
     keys = {
-        "plant_no": F.when(plant.startswith("p0"), F.substring(plant, 3, 10).try_cast("int")),
-        "code": F.element_at(parts, 2).try_cast("int"),
+        "plant_no": F.substring(_part(path, 1), 3, 9).try_cast("int"),
+        "code": _part(path, 2).try_cast("int"),
     }
     if suffix == ".dat":
-        name = F.element_at(parts, 4)
-        keys["day"] = F.try_to_date(F.element_at(parts, 3), "yyyyMMdd")
-        keys["tag_id"] = F.when(
-            (F.size(parts) == 4) & name.endswith(".dat"),
-            name.substr(F.lit(1), F.length(name) - 4),
-        )
+        name = F.substring_index(path, "/", -1)
+        keys["day"] = _yyyymmdd(_part(path, 3))
+        keys["tag_id"] = F.when(name.endswith(".dat"), name.substr(F.lit(1), F.length(name) - 4))
     else:
-        last = F.element_at(parts, 3)
-        keys["day"] = F.when(
-            (F.size(parts) == 3) & last.endswith(suffix),
-            F.try_to_date(F.substring_index(last, ".", 1), "yyyyMMdd"),
-        )
+        last = _part(path, 3)
+        keys["day"] = F.when(last.endswith(suffix), _yyyymmdd(F.substring_index(last, ".", 1)))
     return keys
 
 
@@ -55,7 +60,14 @@ def parse_line_columns(line: Column) -> dict[str, Column]:
     """
     ts_text = F.substring_index(line, ",", 1)
     has_comma = F.instr(line, ",") > 0
-    well_formed = has_comma & ts_text.rlike(TIMESTAMP_PATTERN)
+    n = F.length(ts_text)
+    # Separators at their fixed places; the digits between them are checked by the cast,
+    # which also rejects impossible dates and times. Text with a fraction is matched fully.
+    separators = ((F.substring(ts_text, 5, 1) == "-") & (F.substring(ts_text, 8, 1) == "-")
+                  & (F.substring(ts_text, 11, 1) == " ") & (F.substring(ts_text, 14, 1) == ":")
+                  & (F.substring(ts_text, 17, 1) == ":"))
+    well_formed = has_comma & F.when(n == 19, separators).otherwise(
+        (n > 20) & ts_text.rlike(TIMESTAMP_PATTERN))
     ts = F.when(well_formed, F.substring(ts_text, 1, 19).try_cast("timestamp_ntz"))
     raw = F.when(has_comma, line.substr(F.instr(line, ",") + 1, F.length(line)))
     return {"ts": ts, "raw": raw}
@@ -73,10 +85,7 @@ def ingest_tag_files(sample_lines: DataFrame) -> DataFrame:
     Repeated lines and repeated seconds are all kept; deduplication is a separate step.
     """
     parsed = parse_lines(with_file_keys(sample_lines.select("path", "seq", "line")))
-    return (parsed
-            .where(F.col("ts").isNotNull() & F.col("tag_id").isNotNull()
-                   & F.col("plant_no").isNotNull() & F.col("code").isNotNull() & F.col("day").isNotNull())
-            .select(*SAMPLE_COLUMNS))
+    return parsed.where(F.col("ts").isNotNull()).select(*SAMPLE_COLUMNS)
 
 
 def dropped_lines_per_file(sample_lines: DataFrame) -> DataFrame:
