@@ -285,3 +285,54 @@ def pending_runs(spark: SparkSession, folder: str) -> DataFrame:
     return (runs.join(stored_ids, "run_id", "left_anti").join(days, "run_id", "left")
             .select("run_id", "code", "plant_no", "op_start", "op_end",
                     F.coalesce("days", F.lit(0)).cast("bigint").alias("days")))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names), used to test the jobs.
+
+MISSING_DAYS_SQL = f"""
+WITH rd AS ({metadata.RUN_DAYS_SQL}),
+fd AS (SELECT DISTINCT split_part(path, '/', 1) || '/' || split_part(path, '/', 2) || '/'
+                       || split_part(path, '/', 3) AS folder FROM sample_lines)
+SELECT run_id, code, day, folder, archive FROM rd
+WHERE folder NOT IN (SELECT folder FROM fd) AND archive NOT IN (SELECT path FROM day_archives)
+"""
+
+SUMMARY_FROM_STORED_EPISODES_SQL = """
+WITH d AS (SELECT DISTINCT run_id, rule_id, start_time, end_time FROM prior_episodes),
+s AS (SELECT run_id, rule_id, count(*) AS episodes,
+             CAST(sum(date_diff('second', start_time, end_time) + 1) AS BIGINT) AS duration
+      FROM d GROUP BY run_id, rule_id)
+SELECT s.run_id, s.rule_id, s.episodes, s.duration,
+       s.duration / NULLIF(r.op_hour * 3600.0, 0) * 100 AS occur_pct
+FROM s LEFT JOIN op_runs r USING (run_id)
+"""
+
+SUMMARY_RECONCILIATION_SQL = f"""
+WITH st AS (SELECT DISTINCT run_id, rule_id, duration AS stored_duration, occur_pct AS stored_pct
+            FROM prior_summary),
+rb AS (SELECT run_id, rule_id, duration AS rebuilt_duration, occur_pct AS rebuilt_pct
+       FROM ({SUMMARY_FROM_STORED_EPISODES_SQL})),
+j AS (SELECT coalesce(st.run_id, rb.run_id) AS run_id, coalesce(st.rule_id, rb.rule_id) AS rule_id,
+             st.run_id IS NOT NULL AS has_s, rb.run_id IS NOT NULL AS has_r,
+             stored_duration, rebuilt_duration, stored_pct, rebuilt_pct
+      FROM st FULL OUTER JOIN rb ON st.run_id = rb.run_id AND st.rule_id = rb.rule_id),
+i AS (SELECT *, CASE WHEN NOT has_r THEN 'summary_only' WHEN NOT has_s THEN 'episodes_only'
+                     WHEN stored_duration IS DISTINCT FROM rebuilt_duration THEN 'duration'
+                     WHEN stored_pct IS NULL AND rebuilt_pct IS NULL THEN NULL
+                     WHEN stored_pct IS NULL OR rebuilt_pct IS NULL THEN 'occur_pct'
+                     WHEN abs(stored_pct - rebuilt_pct) > 1e-6 * greatest(abs(stored_pct), abs(rebuilt_pct))
+                       THEN 'occur_pct' END AS issue FROM j)
+SELECT run_id, rule_id, issue, stored_duration, rebuilt_duration, stored_pct, rebuilt_pct
+FROM i WHERE issue IS NOT NULL
+"""
+
+PENDING_RUNS_SQL = f"""
+WITH m AS ({metadata.SCAN_METADATA_SQL}),
+rd AS ({metadata.RUN_DAYS_SQL})
+SELECT m.run_id, m.code, m.plant_no, m.op_start, m.op_end,
+       (SELECT count(*) FROM rd WHERE rd.run_id = m.run_id) AS days
+FROM m
+WHERE m.op_end IS NOT NULL
+  AND m.run_id NOT IN (SELECT run_id FROM prior_episodes)
+  AND m.run_id NOT IN (SELECT run_id FROM prior_summary)
+"""

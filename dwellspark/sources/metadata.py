@@ -102,3 +102,60 @@ def catalog_issues(tag_catalog: DataFrame) -> DataFrame:
              .when(F.col("copies") > 1, F.lit("repeated")))
     return (ranked.select("code", "tag_id", "tag_desc", "copies", issue.alias("issue"))
             .where(F.col("issue").isNotNull()))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names), used to test the jobs.
+
+SCAN_METADATA_SQL = """
+SELECT r.run_id, r.code, r.op_start, r.op_end, r.op_hour, e.plant_id,
+       CASE WHEN e.plant_id = 'P04' THEN 4 ELSE 3 END AS plant_no
+FROM op_runs r JOIN equipment e ON e.code = CAST(r.code AS VARCHAR)
+"""
+
+RUN_DAYS_SQL = f"""
+WITH m AS ({SCAN_METADATA_SQL}),
+d AS (
+  SELECT run_id, code, plant_no, CAST(g.d AS DATE) AS day
+  FROM m, unnest(generate_series(CAST(op_start AS DATE), CAST(op_end AS DATE), INTERVAL 1 DAY)) AS g(d)
+  WHERE op_end IS NOT NULL AND op_end >= op_start)
+SELECT run_id, code, plant_no, day,
+       'p0' || plant_no || '/' || code || '/' || strftime(day, '%Y%m%d') AS folder,
+       'p0' || plant_no || '/' || code || '/' || strftime(day, '%Y%m%d') || '.zip' AS archive
+FROM d
+"""
+
+_SIGNAL_CASE = "CASE name " + " ".join(
+    f"WHEN '{k}' THEN '{v}'" for k, v in config.NAME_TO_SIGNAL.items()) + " ELSE name END"
+_RESOLVED_NAME = """
+CASE WHEN n0 IS NULL OR starts_with(n0, '양극') OR n0 IN ('col1', 'col2') THEN NULL
+     WHEN replace(CASE WHEN n0 = 'col3' THEN 'ProcValve' ELSE n0 END, 'Cell', '') = '전압''''전압' THEN NULL
+     ELSE replace(CASE WHEN n0 = 'col3' THEN 'ProcValve' ELSE n0 END, 'Cell', '') END
+"""
+
+TAG_SIGNAL_MAP_SQL = f"""
+WITH r AS (SELECT code, tag_id, replace(tag_desc, ' ', '') AS n0 FROM tag_catalog WHERE code LIKE '1%'),
+k AS (SELECT DISTINCT code, tag_id, {_RESOLVED_NAME} AS name FROM r),
+u AS (SELECT * FROM k WHERE name IS NOT NULL AND tag_id IN (
+        SELECT tag_id FROM k WHERE name IS NOT NULL GROUP BY tag_id HAVING count(*) = 1)),
+s AS (SELECT tag_id, CAST(code AS INTEGER) AS code, name, {_SIGNAL_CASE} AS signal FROM u)
+SELECT tag_id, code, name, signal FROM s
+WHERE tag_id = (SELECT max(tag_id) FROM s s2 WHERE s2.code = s.code AND s2.signal = s.signal)
+"""
+
+CATALOG_ISSUES_SQL = f"""
+WITH g AS (SELECT code, tag_id, tag_desc, count(*) AS copies FROM tag_catalog GROUP BY ALL),
+r AS (SELECT *, replace(tag_desc, ' ', '') AS n0 FROM g),
+n AS (SELECT *, {_RESOLVED_NAME} AS name FROM r),
+names AS (SELECT tag_id, count(DISTINCT code || chr(1) || name) AS names FROM n
+          WHERE code LIKE '1%' AND name IS NOT NULL GROUP BY tag_id),
+top AS (SELECT code, signal, max(tag_id) AS top_tag FROM ({TAG_SIGNAL_MAP_SQL}) GROUP BY ALL),
+j AS (SELECT n.*, names.names, top.top_tag FROM n
+      LEFT JOIN names USING (tag_id)
+      LEFT JOIN top ON n.code LIKE '1%' AND n.name IS NOT NULL AND top.code = TRY_CAST(n.code AS INTEGER)
+                   AND top.signal = {_SIGNAL_CASE.replace('name', 'n.name')}),
+i AS (SELECT code, tag_id, tag_desc, copies,
+             CASE WHEN NOT code LIKE '1%' THEN 'other_site' WHEN name IS NULL THEN 'excluded'
+                  WHEN names > 1 THEN 'ambiguous' WHEN top_tag > tag_id THEN 'shadowed'
+                  WHEN copies > 1 THEN 'repeated' END AS issue FROM j)
+SELECT * FROM i WHERE issue IS NOT NULL
+"""

@@ -107,3 +107,22 @@ def folder_days(sample_lines: DataFrame) -> DataFrame:
 def write_samples(samples: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store typed samples as Parquet partitioned by day, so later jobs prune by date."""
     samples.write.mode(mode).partitionBy("day").parquet(path)
+
+
+# Reference SQL (DuckDB dialect) of `ingest_tag_files`, used to test the job.
+INGEST_TAG_FILES_SQL = r"""
+WITH p AS (
+  SELECT path, seq, line, split_part(line, ',', 1) AS ts_text, strpos(line, ',') AS comma
+  FROM sample_lines)
+SELECT CAST(substr(split_part(path, '/', 1), 3) AS INTEGER) AS plant_no,
+       CAST(split_part(path, '/', 2) AS INTEGER) AS code,
+       CAST(strptime(split_part(path, '/', 3), '%Y%m%d') AS DATE) AS day,
+       regexp_replace(split_part(path, '/', 4), '\.dat$', '') AS tag_id,
+       seq,
+       try_strptime(substr(ts_text, 1, 19), '%Y-%m-%d %H:%M:%S') AS ts,
+       substr(line, comma + 1) AS raw
+FROM p
+WHERE comma > 0
+  AND regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+  AND try_strptime(substr(ts_text, 1, 19), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+"""
