@@ -1 +1,6 @@
-"""Structured Streaming versions of the day and summary jobs."""
+"""Structured Streaming versions of the day episode and dwell summary jobs."""
+
+from dwellspark.streaming.day_episodes import (run_day_stream, stream_day_episodes,
+                                                stream_dwell_summary)
+
+__all__ = ["run_day_stream", "stream_day_episodes", "stream_dwell_summary"]
