@@ -49,6 +49,24 @@ def signal_array(present: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(present[s], F.lit(s)) for s in sorted(present)]))
 
 
+# Markers for "a sample with no valid value" inside the fill window, so that
+# last(..., ignorenulls) can tell it from "no sample yet": NaN never survives numeric cleaning
+# and a line of text never contains a line break.
+_NO_NUMBER = float("nan")
+_NO_TEXT = "\n"
+
+
+def _marked(signal: str, raw: Column) -> Column:
+    value = _typed(signal, raw)
+    return F.coalesce(value, F.lit(_NO_TEXT if signal in config.TEXT_SIGNALS else _NO_NUMBER))
+
+
+def _unmarked(signal: str, filled: Column) -> Column:
+    if signal in config.TEXT_SIGNALS:
+        return F.when(filled != _NO_TEXT, filled)
+    return F.nanvl(filled, F.lit(None).cast("double"))
+
+
 def day_segments(mapped: DataFrame, bounds: DataFrame) -> DataFrame:
     """Run-length encoded frame of every equipment-day, over [start_t, end_t] of `bounds`.
 
@@ -59,13 +77,15 @@ def day_segments(mapped: DataFrame, bounds: DataFrame) -> DataFrame:
     """
     rule_rows = mapped.where(F.col("signal").isin(*SIGNALS)).select(
         *DK, "t", "seq", "signal",
-        *[_typed(s, F.col("raw")).alias(f"_v_{s}") for s in ("amp_sum", "valve", "level_l")])
+        _marked("amp_sum", F.col("raw")).alias("_v_num"),
+        _marked("valve", F.col("raw")).alias("_v_valve"),
+        _marked("level_l", F.col("raw")).alias("_v_text"))
     anchors = bounds.select(*DK, F.col("start_t").alias("t"), F.lit(-1).cast("bigint").alias("seq"),
                             F.lit(None).cast("string").alias("signal"), "end_t")
     rows = rule_rows.unionByName(anchors, allowMissingColumns=True)
     is_sig = {s: F.col("signal") == s for s in SIGNALS}
     value = {s: F.col("_v_valve") if s == "valve" else
-             F.col("_v_level_l") if s in config.TEXT_SIGNALS else F.col("_v_amp_sum") for s in SIGNALS}
+             F.col("_v_text") if s in config.TEXT_SIGNALS else F.col("_v_num") for s in SIGNALS}
     w = Window.partitionBy(*DK).orderBy("t", "seq")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -73,12 +93,12 @@ def day_segments(mapped: DataFrame, bounds: DataFrame) -> DataFrame:
         *DK, "t",
         F.max("end_t").over(whole).alias("end_t"),
         F.lead("t").over(w).alias("_next"),
-        *[F.last(F.when(is_sig[s], F.struct(value[s].alias("v"))), ignorenulls=True).over(upto)
-          .alias(f"_f_{s}") for s in SIGNALS],
+        *[F.last(F.when(is_sig[s], value[s]), ignorenulls=True).over(upto).alias(f"_f_{s}")
+          for s in SIGNALS],
         *[F.max(F.coalesce(is_sig[s], F.lit(False))).over(whole).alias(f"_has_{s}") for s in SIGNALS])
     last_of_second = F.col("_next").isNull() | (F.col("_next") != F.col("t"))
     values = [F.when(F.col(f"_f_{s}").isNull(), F.when(F.col(f"_has_{s}"), _zero(s)))
-              .otherwise(F.col(f"_f_{s}.v")).alias(s) for s in SIGNALS]
+              .otherwise(_unmarked(s, F.col(f"_f_{s}"))).alias(s) for s in SIGNALS]
     end = F.least(F.coalesce(F.col("_next") - 1, F.col("end_t")), F.col("end_t"))
     return (filled.where(last_of_second & (F.col("t") <= F.col("end_t")))
             .select(*DK, F.col("t").alias("s"), end.alias("e"), *values,
