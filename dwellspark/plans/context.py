@@ -39,6 +39,7 @@ class DwellPlan:
         self.spark = spark
         self.tables = tables
         self._given_samples = samples
+        self._rules: dict[str, list[rule_sets.Rule]] = {}
         self._persisted: list[DataFrame] = []
         if spark.conf.get(WINDOW_BUFFER_KEY, "4096") == "4096":
             spark.conf.set(WINDOW_BUFFER_KEY, str(WINDOW_BUFFER_ROWS))
@@ -98,8 +99,13 @@ class DwellPlan:
 
     @cached_property
     def mapped(self) -> DataFrame:
-        return self.reuse(samples.map_signals(self.samples, self.signal_map)
-                          .select("plant_no", "code", "day", "tag_id", "signal", "t", "seq", "raw"))
+        # Tags that feed no rule (cell voltages and the like) only count towards the day
+        # bounds, so only their times are kept; this keeps the persisted stage small where one
+        # equipment logs many fast tags.
+        rule = F.col("signal").isin(*config.SIGNALS)
+        return self.reuse(samples.map_signals(self.samples, self.signal_map).select(
+            "plant_no", "code", "day", "tag_id", "signal", "t",
+            F.when(rule, F.col("seq")).alias("seq"), F.when(rule, F.col("raw")).alias("raw")))
 
     @cached_property
     def bounds(self) -> DataFrame:
@@ -136,7 +142,9 @@ class DwellPlan:
 
     def rules(self, set_id: str = config.DEFAULT_SET_ID) -> list[rule_sets.Rule]:
         """Usable rules of one set; raises InvalidRuleSet before any sample is read."""
-        return rule_sets.load_rule_set(self.table("rule_sets"), set_id)
+        if set_id not in self._rules:
+            self._rules[set_id] = rule_sets.load_rule_set(self.table("rule_sets"), set_id)
+        return self._rules[set_id]
 
     def rules_where(self, condition) -> list[rule_sets.Rule]:
         """Usable rules of every valid document matching a condition on rule_sets columns."""

@@ -98,13 +98,12 @@ class DwellTargets:
         )
 
 
-def dwell_report_rows(spark: SparkSession, folder: str, set_id: str = config.DEFAULT_SET_ID
-                      ) -> tuple[DataFrame, DataFrame]:
+def dwell_report_rows(spark: SparkSession, folder: str, set_id: str = config.DEFAULT_SET_ID,
+                      plan: DwellPlan | None = None) -> tuple[DataFrame, DataFrame]:
     """(episodes, summary) of the flagship, materialised once with a reliable checkpoint."""
     checkpoint_root(spark)
-    plan = _plan(spark, folder)
-    rule_list = plan.rules(set_id)
-    return summarize(plan, rule_list)
+    plan = plan or _plan(spark, folder)
+    return summarize(plan, plan.rules(set_id))
 
 
 def summarize(plan: DwellPlan, rule_list: list[rs.Rule]) -> tuple[DataFrame, DataFrame]:
@@ -116,9 +115,9 @@ def summarize(plan: DwellPlan, rule_list: list[rs.Rule]) -> tuple[DataFrame, Dat
 
 def run_dwell_job(spark: SparkSession, folder: str, targets: DwellTargets,
                   set_id: str = config.DEFAULT_SET_ID, hook: stored.Hook | None = None,
-                  first_only: bool = False) -> DataFrame:
+                  first_only: bool = False, plan: DwellPlan | None = None) -> DataFrame:
     """Compute episodes and summary, append what the targets lack; returns the new summary."""
-    episodes, summary = dwell_report_rows(spark, folder, set_id)
+    episodes, summary = dwell_report_rows(spark, folder, set_id, plan)
     stored.append_new(targets.episodes, episodes, hook=hook, name="episodes", first_only=first_only)
     summary = summary.checkpoint(eager=True)
     stored.append_new(targets.summary, summary, hook=hook, name="summary")
@@ -132,9 +131,10 @@ def dwell_report(spark: SparkSession, folder: str, set_id: str = config.DEFAULT_
     Rejects the rule set before reading samples if its document does not parse. Appends the
     episodes and summary rows of pairs not stored yet; returns the summary before that filter.
     """
-    _plan(spark, folder).rules(set_id)
+    plan = _plan(spark, folder)
+    plan.rules(set_id)
     targets = targets or DwellTargets.seeded(spark, folder)
-    return run_dwell_job(spark, folder, targets, set_id)
+    return run_dwell_job(spark, folder, targets, set_id, plan=plan)
 
 
 def append_new_episodes(spark: SparkSession, folder: str, set_id: str = config.DEFAULT_SET_ID,
