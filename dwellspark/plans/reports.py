@@ -166,18 +166,13 @@ def hunting_sections(spark: SparkSession, folder: str, set_id: str = config.DEFA
 # Coverage and quality -----------------------------------------------------------------------
 
 
-def _archive_keys(day_archives: DataFrame) -> DataFrame:
-    return (archives.with_archive_keys(day_archives.select("path")).select(*DK)
-            .where(F.col("day").isNotNull()).distinct())
-
-
 def missing_days(spark: SparkSession, folder: str) -> DataFrame:
     """Run-days with neither a day folder nor a day archive."""
     rd = run_days(spark, folder)
     lines = read_table(spark, folder, "sample_lines")
     arch = read_table(spark, folder, "day_archives")
-    return (rd.join(tag_files.folder_days(lines), DK, "left_anti")
-            .join(_archive_keys(arch), DK, "left_anti")
+    return (rd.join(tag_files.folder_names(lines), "folder", "left_anti")
+            .join(arch.select(F.col("path").alias("archive")), "archive", "left_anti")
             .select("run_id", "code", "day", "folder", "archive"))
 
 

@@ -10,15 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellspark.sources.archives import archive_samples, with_archive_keys
-from dwellspark.sources.tag_files import DAY_KEYS, folder_days, ingest_tag_files
+from dwellspark.sources.tag_files import folder_names, ingest_tag_files
 
 
 def archives_to_read(sample_lines: DataFrame, day_archives: DataFrame) -> DataFrame:
-    """Archives (path, content, plant_no, code, day) whose day has no folder file."""
-    keyed = with_archive_keys(day_archives.select("path", "content"))
-    keyed = keyed.where(F.col("plant_no").isNotNull() & F.col("code").isNotNull()
-                        & F.col("day").isNotNull())
-    return keyed.join(folder_days(sample_lines), list(DAY_KEYS), "left_anti")
+    """Archives (path, content, plant_no, code, day) whose day has no folder file.
+
+    The archive 'p0N/CODE/YYYYMMDD.zip' is compared with the folder 'p0N/CODE/YYYYMMDD' as
+    text, before anything is unzipped.
+    """
+    path = F.col("path")
+    folder = path.substr(F.lit(1), F.length(path) - 4)
+    todo = (day_archives.select("path", "content", folder.alias("folder"))
+            .join(folder_names(sample_lines), "folder", "left_anti").drop("folder"))
+    keyed = with_archive_keys(todo)
+    return keyed.where(F.col("plant_no").isNotNull() & F.col("code").isNotNull()
+                       & F.col("day").isNotNull())
 
 
 def resolve_day_sources(sample_lines: DataFrame, day_archives: DataFrame) -> DataFrame:

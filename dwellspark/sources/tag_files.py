@@ -96,18 +96,23 @@ def dropped_lines_per_file(sample_lines: DataFrame) -> DataFrame:
                  F.count_if(F.col("ts").isNull()).alias("dropped")))
 
 
+def folder_names(sample_lines: DataFrame) -> DataFrame:
+    """Distinct day folders 'p0N/CODE/YYYYMMDD' that hold at least one file.
+
+    One string function per line, de-duplicated map-side; joins compare these strings, so no
+    key is parsed per line.
+    """
+    return sample_lines.select(F.substring_index("path", "/", 3).alias("folder")).distinct()
+
+
 def folder_days(sample_lines: DataFrame) -> DataFrame:
     """Distinct (plant_no, code, day) that have at least one file in a day folder.
 
-    The folder prefix of each line is de-duplicated first (one string function per line,
-    combined map-side), and only the distinct folders are parsed into keys. Two folder texts
-    naming the same keys give the keys twice, which semi and anti joins ignore.
+    Keys are parsed from the distinct folders only. Two folder texts naming the same keys
+    give the keys twice, which semi and anti joins ignore.
     """
-    folders = sample_lines.select(F.substring_index("path", "/", 3).alias("folder")).distinct()
     keys = path_keys(F.concat(F.col("folder"), F.lit(".zip")), ".zip")
-    # No filter on the keys: it would be pushed below the de-duplication and run per line.
-    # Unparsable folders give NULL keys, which match nothing in the joins that use this.
-    return folders.select(*[keys[k].alias(k) for k in DAY_KEYS])
+    return folder_names(sample_lines).select(*[keys[k].alias(k) for k in DAY_KEYS])
 
 
 def write_samples(samples: DataFrame, path: str, mode: str = "overwrite") -> None:
