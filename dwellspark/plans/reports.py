@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dwellspark import config
 from dwellspark.functions.timecols import to_timestamp_ntz
 from dwellspark.operators import episodes as ep
+from dwellspark.operators import frames
 from dwellspark.operators import samples as samples_ops
 from dwellspark.plans.context import DwellPlan
 from dwellspark.sources import archives, day_sources, metadata, tag_files
@@ -96,7 +97,8 @@ def day_bounds(spark: SparkSession, folder: str) -> DataFrame:
 def prepare_frames(spark: SparkSession, folder: str) -> DataFrame:
     """The clean, aligned one-second frame of every run and day."""
     plan = _plan(spark, folder)
-    return plan.finish(plan.frame())
+    # Materialise the compact segments, not the per-second rows; the explode stays lazy.
+    return frames.expand_seconds(plan.finish(plan.segments))
 
 
 def write_frames(frames: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -113,10 +115,10 @@ def required_signal_gate(spark: SparkSession, folder: str) -> DataFrame:
 def flag_seconds(spark: SparkSession, folder: str, set_id: str = config.DEFAULT_SET_ID) -> DataFrame:
     """Every second at which each rule of the set holds, as a long table."""
     plan = _plan(spark, folder)
-    iv = plan.flagged_intervals(plan.rules(set_id))
-    out = iv.select("run_id", "day", F.explode(F.sequence("s", "e")).alias("t"), "rule_id").select(
+    # Materialise the flagged intervals; the per-second rows are exploded lazily from them.
+    iv = plan.finish(plan.flagged_intervals(plan.rules(set_id)))
+    return iv.select("run_id", "day", F.explode(F.sequence("s", "e")).alias("t"), "rule_id").select(
         "run_id", "day", to_timestamp_ntz("t").alias("ts"), "rule_id")
-    return plan.finish(out)
 
 
 def active_rules(spark: SparkSession, folder: str, set_id: str = config.DEFAULT_SET_ID) -> DataFrame:

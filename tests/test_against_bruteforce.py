@@ -49,3 +49,22 @@ def test_result_ignores_partitioning(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert got == bf.episodes(sf0001, "RS-MAIN")
+
+
+def test_prepare_frames(spark, sf0001):
+    from dwellspark.plans import reports
+
+    def num(v):
+        return None if v is None else round(float(v), 9)
+
+    got = set()
+    for r in reports.prepare_frames(spark, sf0001).collect():
+        got.add((r.run_id, r.day, int((r.ts - bf.EPOCH).total_seconds()),
+                 *[num(r[s]) if s not in bf.TEXT else r[s] for s in bf.SIGNALS], tuple(r.signals)))
+    expected = set()
+    for (run_id, day), (seconds, values, signals) in bf.frames(sf0001).items():
+        for i, t in enumerate(seconds):
+            expected.add((run_id, day, t, *[num(values[s][i]) if s not in bf.TEXT else values[s][i]
+                                            for s in bf.SIGNALS], tuple(signals)))
+    assert len(got) > 100_000
+    assert got == expected
