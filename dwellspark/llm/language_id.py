@@ -23,12 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellspark.llm.common import worker_value
+from dwellspark.llm.linear import fit_ftrl, softmax
 
 ROWS_PER_LANGUAGE = 500
 BUCKETS = 1 << 15
 CHUNK = 1 << 20          # code points handled at once, so that a very long text needs no more memory
 UNKNOWN = "und"
-EPOCHS, RATE, SMOOTH, L1, L2 = 4, 1.0, 1.0, 2e-3, 1e-3
 
 
 @dataclass(frozen=True)
@@ -96,33 +96,6 @@ def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["lang", "buckets", "counts"])
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    out = np.exp(scores - scores.max(axis=-1, keepdims=True))
-    return out / out.sum(axis=-1, keepdims=True)
-
-
-def fit_ftrl(examples: list[tuple[np.ndarray, np.ndarray, int]], classes: int) -> np.ndarray:
-    """Weights (buckets x classes) from (bucket numbers, values, class) examples."""
-    lead, squares = np.zeros((BUCKETS, classes)), np.zeros((BUCKETS, classes))
-
-    def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        return -np.sign(z) * np.maximum(np.abs(z) - L1, 0) / ((SMOOTH + np.sqrt(n)) / RATE + L2)
-
-    order = np.random.default_rng(0)
-    for _ in range(EPOCHS):
-        for i in order.permutation(len(examples)):
-            used, values, label = examples[i]
-            z, n = lead[used], squares[used]
-            w = weights(z, n)
-            error = _softmax(values @ w)
-            error[label] -= 1
-            gradient = values[:, None] * error
-            grown = n + gradient ** 2
-            lead[used] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / RATE * w
-            squares[used] = grown
-    return weights(lead, squares).astype(np.float32)
-
-
 def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the scores under which the given labels are most likely.
 
@@ -136,7 +109,7 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     target = np.full((rows, classes), doubt / (classes - 1))
     target[np.arange(rows), labels] = 1 - doubt
     steps = np.exp(np.linspace(np.log(0.01), np.log(20), 200))
-    loss = [-(target * np.log(_softmax(scores / t) + 1e-12)).sum(axis=1).mean() for t in steps]
+    loss = [-(target * np.log(softmax(scores / t) + 1e-12)).sum(axis=1).mean() for t in steps]
     return float(steps[int(np.argmin(loss))])
 
 
@@ -165,7 +138,7 @@ def train(labelled: DataFrame) -> LanguageModel | None:
         values = np.log1p(np.frombuffer(r["counts"], np.uint32).astype(np.float32)) * idf[used]
         examples.append((used, values / (np.sqrt(values @ values) or 1.0), languages.index(r["lang"])))
     aside = examples[::5]
-    weights = fit_ftrl([x for i, x in enumerate(examples) if i % 5] or examples, len(languages))
+    weights = fit_ftrl([x for i, x in enumerate(examples) if i % 5] or examples, BUCKETS, len(languages))
     scores = np.array([values @ weights[used] for used, values, _ in aside])
     return LanguageModel(languages, idf, weights,
                          fit_temperature(scores, np.array([label for *_, label in aside])))
@@ -182,7 +155,7 @@ def predictor(model: LanguageModel | None):
             if counts is None:
                 rows.append((UNKNOWN, 0.0))
                 continue
-            chance = _softmax(features(counts, model.idf) @ model.weights / model.temperature)
+            chance = softmax(features(counts, model.idf) @ model.weights / model.temperature)
             best = int(chance.argmax())
             rows.append((model.languages[best], float(chance[best])))
         return pd.DataFrame(rows, columns=["lang_pred", "score"])
@@ -207,6 +180,6 @@ def identify_languages(docs: DataFrame) -> DataFrame:
         .select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
-def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, min_score: float = 0.4) -> DataFrame:
     """The rows of `docs` whose language is known with at least this probability."""
     return docs.where(predictor(train_on_open(docs))("text")["score"] >= min_score)

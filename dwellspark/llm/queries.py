@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellspark.llm.decontaminate import contaminated
+from dwellspark.llm.html_text import extract_text
 from dwellspark.llm.language_id import identify_languages
 from dwellspark.llm.line_dedup import remove_repeated_lines
+from dwellspark.llm.lz_fingerprint import compare_edited
 from dwellspark.llm.packing import pack_documents
 from dwellspark.llm.simhash import near_duplicate_groups
+from dwellspark.llm.suffix_dedup import repeated_passages
+from dwellspark.llm.token_files import read_tokens, write_tokens
+from dwellspark.llm.tokens import vocabulary_path
+from dwellspark.llm.toxicity import rate_toxicity
+from dwellspark.session import work_dir
 from dwellspark.sources.tables import read_table
 
 
@@ -27,6 +34,18 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that a document is toxic, for every document."""
+    return rate_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts, places and checksums of every document, read back from new token files."""
+    path = work_dir(spark, "tokens")
+    write_tokens(read_table(spark, folder, "documents"), path, vocabulary_path())
+    return read_tokens(spark, path)
+
+
 def packed_places(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence and place of every piece of every document."""
     return pack_documents(read_table(spark, folder, "documents"))
@@ -35,3 +54,18 @@ def packed_places(spark: SparkSession, folder: str) -> DataFrame:
 def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of fifty words or more that occurs elsewhere too."""
+    return repeated_passages(read_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrase fingerprints of every document and of its edited text, with their likeness."""
+    return compare_edited(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(read_table(spark, folder, "pages"))

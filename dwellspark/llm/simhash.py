@@ -55,10 +55,10 @@ def fingerprints(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
         apply, "doc_id long, fingerprint long")
 
 
-def flips(bits: int) -> list[tuple[int, int]]:
-    """(mask, bits set) of every way to flip at most `bits` of 64 bits; masks are signed longs."""
-    masks = [(sum(1 << i for i in chosen), n) for n in range(bits + 1) for chosen in combinations(range(64), n)]
-    return [(m - (1 << 64) if m >> 63 else m, n) for m, n in masks]
+def flips(bits: int) -> list[int]:
+    """Masks, as signed longs, of every way to flip at most `bits` of 64 bits."""
+    masks = [sum(1 << i for i in chosen) for n in range(bits + 1) for chosen in combinations(range(64), n)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
 def link_fingerprints(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -68,13 +68,11 @@ def link_fingerprints(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     variant's group hangs on its lowest member of that kind: all others are within reach of it.
     """
     near, far = max_bits // 2, max_bits - max_bits // 2
-    ball = F.explode(F.array(*[F.struct(F.lit(m).cast("long").alias("mask"), F.lit(n).alias("bits"))
-                               for m, n in flips(far)])).alias("flip")
+    ball = F.explode(F.array(*[F.lit(mask).cast("long") for mask in flips(far)])).alias("flip")
     met = marks.select("node", "fingerprint", ball).select(
-        F.col("fingerprint").bitwiseXOR(F.col("flip.mask")).alias("variant"), "node", "fingerprint",
-        (F.col("flip.bits") <= near).alias("inner"))
-    met = met.repartition("variant")
-    inner = F.when(F.col("inner"), F.col("node"))
+        F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant"), "node", "fingerprint")
+    met = met.repartition("variant")    # both uses below read these columns, so they share one shuffle
+    inner = F.when(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("variant"))) <= near, F.col("node"))
     hub = met.groupBy("variant").agg(F.min(inner).alias("hub"), F.min_by("fingerprint", inner).alias("hub_mark"),
                                      F.count("*").alias("n")).where("n > 1 and hub is not null").drop("n")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("hub_mark")))
