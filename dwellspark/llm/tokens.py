@@ -9,7 +9,7 @@ import numpy as np
 from dwellspark.llm.common import worker_value
 
 VOCABULARY = "byte_bpe_50k.json"
-KEPT_WORDS = 400_000     # words whose ids a Python worker keeps; others are encoded each time
+KEPT_WORDS = 200_000     # words whose ids a Python worker keeps; others are encoded each time
 
 
 def vocabulary_path(folder: str | None = None) -> str:
