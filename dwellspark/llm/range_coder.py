@@ -125,14 +125,15 @@ def encode(ids: np.ndarray, block: int = BLOCK) -> bytes:
     blocks = -(-len(ids) // block)
     parts = [ids[i * block:(i + 1) * block].astype("<u4") for i in range(blocks)]
     lists = [np.unique(p) for p in parts]
-    local = np.zeros((block, blocks), np.int64)      # the last block is filled up with its first id
+    local = np.zeros((block, blocks), np.int32)      # the last block is filled up with its first id
     for i, (part, known) in enumerate(zip(parts, lists, strict=True)):
         local[:len(part), i] = np.searchsorted(known, part)
     mixer = Mixer(blocks, np.array([len(k) for k in lists]))
     low, width = np.zeros(blocks, np.int64), np.full(blocks, 1 << 3 * TOTAL, np.int64)
-    words, used = np.zeros((blocks, block + 3), np.int64), np.zeros(blocks, np.int64)
+    words, used = np.zeros((blocks, block + 3), np.int32), np.zeros(blocks, np.int64)
     flat, row = words.reshape(-1), np.arange(blocks) * (block + 3)
     for step in local:
+        step = step.astype(np.int64)
         mixer.predict()
         start, size = mixer.interval(step)
         unit = width >> TOTAL
@@ -154,7 +155,7 @@ def encode(ids: np.ndarray, block: int = BLOCK) -> bytes:
     words &= WORD
     out = [MAGIC, struct.pack("<QQ", len(ids), block)]
     for i, part in enumerate(parts):
-        pairs = np.append(words[i, :used[i]], 0)[:(used[i] + 1) // 2 * 2].reshape(-1, 2)
+        pairs = np.append(words[i, :used[i]], 0)[:(used[i] + 1) // 2 * 2].reshape(-1, 2).astype(np.int64)
         code = (pairs[:, 0] << TOTAL | pairs[:, 1]).astype(">u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
         known = _gaps(lists[i].astype(np.int64))
         out += [struct.pack("<III", zlib.crc32(part.tobytes()), len(known), len(code)), known, code]
@@ -180,14 +181,15 @@ def decode(data: bytes) -> np.ndarray:
         codes.append(np.stack([pairs >> TOTAL, pairs & WORD], axis=1).reshape(-1))
         at += known + code
     blocks = len(lists)
-    words = np.zeros((blocks, max(map(len, codes)) + 1), np.int64)
+    words = np.zeros((blocks, max(map(len, codes)) + 1), np.int32)
     for i, code in enumerate(codes):
         words[i, :len(code)] = code
     flat, next_ = words.reshape(-1), np.arange(blocks) * words.shape[1] + 3
-    value = words[:, 0] << 2 * TOTAL | words[:, 1] << TOTAL | words[:, 2]
+    head = words[:, :3].astype(np.int64)
+    value = head[:, 0] << 2 * TOTAL | head[:, 1] << TOTAL | head[:, 2]
     width = np.full(blocks, 1 << 3 * TOTAL, np.int64)
     mixer = Mixer(blocks, np.array([len(k) for k in lists]))
-    local = np.zeros((block, blocks), np.int64)
+    local = np.zeros((block, blocks), np.int32)
     for step in range(block):
         mixer.predict()
         unit = width >> TOTAL

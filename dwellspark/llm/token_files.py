@@ -23,7 +23,7 @@ from dwellspark.llm.range_coder import decode, encode
 from dwellspark.llm.tokens import word_ids
 
 END_ID = 0
-BATCH_IDS = 6_000_000    # a batch ends with the document that reaches this many ids
+BATCH_IDS = 4_000_000    # a batch ends with the document that reaches this many ids
 BATCH = "first long, doc_ids binary, lengths binary, n_ids long, data binary"
 
 
