@@ -13,7 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node links its higher neighbours to its
     lowest neighbour, then its lower neighbours. Each pass about halves the longest chain and
-    never adds links. Returns node, component; nodes without a link to another are left out.
+    never adds links. Returns node, component for every node that is linked to a lower one; all
+    others are their own lowest.
     """
     pairs = stage_cut(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
                       .where("high > low").distinct())

@@ -88,11 +88,16 @@ def tile(at: np.ndarray, places: list[np.ndarray], size: int) -> list[tuple[int,
     return tiles
 
 
-@F.pandas_udf("array<struct<start:int,item_start:int,words:int>>")
-def _tiles(hits: pd.Series, size: pd.Series) -> pd.Series:
-    return pd.Series([[{"start": d, "item_start": i, "words": n} for d, i, n in
-                       tile(np.array([h["at"] for h in row]), [np.asarray(h["places"]) for h in row], int(k))]
-                      for row, k in zip(hits, size, strict=True)])
+def _tiles(size: int):
+    """A column function from shared seeds to tiles."""
+
+    @F.pandas_udf("array<struct<start:int,item_start:int,words:int>>")
+    def tiles(hits: pd.Series) -> pd.Series:
+        return pd.Series([[{"start": d, "item_start": i, "words": n} for d, i, n in
+                           tile(np.array([h["at"] for h in row]), [np.asarray(h["places"]) for h in row], size)]
+                          for row in hits])
+
+    return tiles
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH,
@@ -111,7 +116,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MAT
         .mapInPandas(_known_seeds(min_match, table), "doc_id long, at int, seed long")
     tiles = hits.join(items, "seed").groupBy("doc_id", "item_id", "words") \
         .agg(F.collect_set(F.struct("at", "places")).alias("hits")) \
-        .select("doc_id", "item_id", "words", _tiles("hits", F.lit(min_match)).alias("tiles"))
+        .select("doc_id", "item_id", "words", _tiles(min_match)("hits").alias("tiles"))
     covered = F.aggregate("tiles", F.lit(0), lambda total, t: total + t["words"])
     return tiles.select("doc_id", "item_id", (covered / F.col("words")).alias("coverage"), "tiles") \
         .where(F.col("coverage") >= min_coverage)

@@ -41,14 +41,19 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Windows that occur earlier in the corpus: doc_id, windows (numbers of their first lines)."""
+    """Lines that occur earlier in the corpus: doc_id, windows, a list of [first, last] non-blank lines.
+
+    A window that overlaps its own first occurrence covers only what lies behind that.
+    """
     windows = stage_cut(docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
                         .select("doc_id", "text").mapInPandas(_windows, "doc_id long, line long, key binary"))
     place = F.struct("doc_id", "line")
     first = windows.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")) \
         .where("n > 1").select("key", "first")
+    start = F.when(F.col("first.doc_id") == F.col("doc_id"), F.greatest("line", F.col("first.line") + WINDOW)) \
+        .otherwise(F.col("line"))
     return windows.join(dealt_anew(first), "key").where(place != F.col("first")) \
-        .groupBy("doc_id").agg(F.collect_set("line").alias("windows"))
+        .groupBy("doc_id").agg(F.collect_set(F.array(start, F.col("line") + WINDOW - 1)).alias("windows"))
 
 
 def cut_lines(text: str, windows: np.ndarray) -> tuple[str, int]:
@@ -56,9 +61,9 @@ def cut_lines(text: str, windows: np.ndarray) -> tuple[str, int]:
     lines = text.split("\n")
     solid = _solid_lines(lines)
     gone = np.zeros(len(lines), bool)
-    for start in windows:
-        if start + WINDOW <= len(solid):
-            gone[solid[start]:solid[start + WINDOW - 1] + 1] = True
+    for first, last in windows:
+        if last < len(solid):
+            gone[solid[first]:solid[last] + 1] = True
     return "\n".join(line for line, out in zip(lines, gone, strict=True) if not out), int(gone[solid].sum())
 
 
