@@ -233,11 +233,11 @@ def test_page_text_without_template_and_markup(spark):
     """Made-up pages of one host; every page repeats a box that no name gives away."""
     box = '<div class="q7"><p>Call us today</p></div>'
     pages = [(i, "https://a.example/x", f"<html><body><nav>Menu</nav>{box}<div><p>Own {i} text &amp; more<br>here</p>"
-              f"<ul><li>one<li>two {i}</ul></div><footer>end</footer>") for i in range(6)]
+              f"<ul><li>one {i}<li>two {i}</ul></div><footer>end</footer>") for i in range(6)]
     pages += [(20, "https://b.example/", "<title>t</title><div>side</div><article><h1>A&nbsp;b</h1><p><b>c\n d<br><p>e<i>f</i>"
                "<div class=comments>no</div></article><p>after"), (21, None, None), (22, "", ""), (23, "x", "a < b")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("host", F.lit(1))
     found = {r.page_id: (r.text, r.n_chars) for r in extract_text(df).collect()}
-    want = {i: f"Own {i} text & more here\n\none\n\ntwo {i}" for i in range(6)} | {20: "A b\n\nc d\n\nef", 21: "", 22: "", 23: "a < b"}
+    want = {i: f"Own {i} text & more here\n\none {i}\n\ntwo {i}" for i in range(6)} | {20: "A b\n\nc d\n\nef", 21: "", 22: "", 23: "a < b"}
     assert found == {i: (t, len(t)) for i, t in want.items()}
     assert extract_text(df.limit(0)).count() == 0
