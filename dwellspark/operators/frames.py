@@ -109,7 +109,9 @@ def run_day_windows(runs_meta: DataFrame, run_days: DataFrame) -> DataFrame:
     """Run-days with the run's inclusive second range [lo_run, hi_run]."""
     times = runs_meta.select("run_id", epoch_seconds_ceil("op_start").alias("lo_run"),
                              epoch_seconds("op_end").alias("hi_run"))
-    return run_days.select("run_id", "code", "plant_no", "day").join(times, "run_id")
+    # A run that starts and ends within one second, after its start, holds no whole second.
+    return run_days.select("run_id", "code", "plant_no", "day").join(
+        times.where(F.col("lo_run") <= F.col("hi_run")), "run_id")
 
 
 def run_segments(segments: DataFrame, windows: DataFrame) -> DataFrame:

@@ -232,7 +232,8 @@ def _latest_main_sets(plan: DwellPlan) -> dict[str, str]:
 def plant_routed_dwell(spark: SparkSession, folder: str) -> DataFrame:
     """Dwell report where each run uses the latest valid main rule set of its own plant.
 
-    Runs of plants without such a set use the latest valid main set of plant 'P03'.
+    Plant-3 runs whose plant has no such set use that of plant 'P03'; plant-4 runs without one are
+    left out, as the thresholds of another plant's equipment do not fit them.
     """
     plan = _plan(spark, folder)
     latest = _latest_main_sets(plan)
@@ -244,7 +245,7 @@ def plant_routed_dwell(spark: SparkSession, folder: str) -> DataFrame:
     rule_list = rs.rules_of(plan.validated_rules, used)
     routing = F.coalesce(
         F.create_map(*[x for k, v in latest.items() for x in (F.lit(k), F.lit(v))])[F.col("plant_id")],
-        F.lit(fallback))
+        F.when(F.col("plant_no") == 3, F.lit(fallback)))
     run_sets = plan.runs_meta.select("run_id", routing.alias("set_id"))
     episodes = plan.episodes(rule_list).join(run_sets, ["run_id", "set_id"], "left_semi")
     distinct = episodes.select("set_id", "run_id", "rule_id", "start_time", "end_time", "duration")

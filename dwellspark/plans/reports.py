@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellspark import config
+from dwellspark.functions.text import category_of
 from dwellspark.functions.timecols import to_timestamp_ntz
 from dwellspark.operators import episodes as ep
 from dwellspark.operators import frames
@@ -106,6 +107,19 @@ def write_frames(frames: DataFrame, path: str, mode: str = "overwrite") -> None:
     frames.write.mode(mode).partitionBy("day").parquet(path)
 
 
+def frame_gaps(spark: SparkSession, folder: str, min_seconds: int = 100) -> DataFrame:
+    """Sensor outages: stretches of a run-day's frame, longer than `min_seconds`, in which a required
+    signal has no usable reading."""
+    plan = _plan(spark, folder)
+    keys = ["run_id", "day", "signal"]
+    empty = F.filter(F.array(*[F.when(F.col(s).isNull(), F.lit(s)) for s in config.REQUIRED_SIGNALS]),
+                     lambda name: name.isNotNull())
+    gaps = ep.merge_intervals(plan.segments.select("run_id", "day", F.explode(empty).alias("signal"), "s", "e"), keys)
+    seconds = (F.col("e") - F.col("s") + 1).cast("bigint")
+    return plan.finish(gaps.where(seconds > min_seconds).select(
+        *keys, to_timestamp_ntz("s").alias("start_ts"), to_timestamp_ntz("e").alias("end_ts"), seconds.alias("seconds")))
+
+
 def required_signal_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Per run-day: frame seconds, signals present and whether rule evaluation runs."""
     plan = _plan(spark, folder)
@@ -130,6 +144,23 @@ def active_rules(spark: SparkSession, folder: str, set_id: str = config.DEFAULT_
     return plan.finish(out)
 
 
+def rule_overlap(spark: SparkSession, folder: str, set_id: str = config.DEFAULT_SET_ID) -> DataFrame:
+    """Per run, seconds in which two rules of one category hold at once, to review overlapping ids."""
+    plan = _plan(spark, folder)
+    keys = ["run_id", "day", "rule_id"]
+    held = ep.merge_intervals(plan.flagged_intervals(plan.rules(set_id)).select(*keys, "s", "e"), keys)
+    # Rules that hold in one second are few, so their pairs are formed within the second.
+    together = (held.select("run_id", category_of("rule_id").alias("category"), "rule_id",
+                            F.explode(F.sequence("s", "e")).alias("t"))
+                .groupBy("run_id", "category", "t").agg(F.collect_set("rule_id").alias("rules"))
+                .where(F.size("rules") > 1))
+    pairs = (together.select("run_id", "category", "t", "rules", F.explode("rules").alias("rule_a"))
+             .select("run_id", "category", "rule_a", F.explode("rules").alias("rule_b"))
+             .where(F.col("rule_a") < F.col("rule_b")))
+    return plan.finish(pairs.groupBy("run_id", "category", "rule_a", "rule_b").agg(F.count("*").alias("seconds"))
+                       .select("run_id", "category", "rule_a", "rule_b", "seconds"))
+
+
 def _hunting(spark: SparkSession, folder: str, set_id: str):
     plan = _plan(spark, folder)
     stages = plan.hunting_stages(plan.rules(set_id))

@@ -22,11 +22,6 @@ from dwellspark.sources.tag_files import DAY_KEYS, SAMPLE_COLUMNS, parse_lines,
 # self-contained, so executors need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Archives per Arrow batch sent to the unzip workers; a small number bounds worker memory
-# whatever the size of a single archive.
-ARCHIVES_PER_BATCH = 16
-
-
 def _unzipper(carry: list[str]):
     """Build the unzip function; `carry` names input columns copied onto every output row."""
 
@@ -34,33 +29,42 @@ def _unzipper(carry: list[str]):
         import io
         import zipfile
 
+        columns = [*carry, "tag_id", "text", "error"]
         for pdf in batches:
-            rows = []
-            for rec in pdf.itertuples(index=False):
-                rec = rec._asdict()
+            for rec in pdf.to_dict("records"):
                 base = tuple(rec[c] for c in carry)
+
+                def row(tag_id: str | None, text: str | None, error: Exception | None, base=base) -> pd.DataFrame:
+                    said = None if error is None else f"{type(error).__name__}: {error}"
+                    return pd.DataFrame([(*base, tag_id, text, said)], columns=columns)
+
                 try:
-                    with zipfile.ZipFile(io.BytesIO(bytes(rec["content"]))) as zf:
-                        for info in zf.infolist():
-                            name = info.filename
-                            if info.is_dir() or not name.endswith(".dat"):
-                                continue
-                            text = zf.read(info).decode("utf-8", errors="replace")
-                            rows.append(base + (name[: -len(".dat")], text, None))
+                    archive = zipfile.ZipFile(io.BytesIO(bytes(rec["content"])))
                 except Exception as exc:  # a corrupt archive is reported, not fatal
-                    rows.append(base + (None, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(rows, columns=[*carry, "tag_id", "text", "error"])
+                    yield row(None, None, exc)
+                    continue
+                with archive:
+                    for info in archive.infolist():
+                        if info.is_dir() or not info.filename.endswith(".dat"):
+                            continue
+                        tag_id = info.filename[:-len(".dat")]
+                        try:
+                            text = archive.read(info).decode("utf-8", errors="replace")
+                        except Exception as exc:  # so is a corrupt member; those after it are read
+                            yield row(tag_id, None, exc)
+                        else:
+                            yield row(tag_id, text, None)
 
     return unzip
 
 
 def archive_members(day_archives: DataFrame) -> DataFrame:
-    """Unzip every archive on the cluster: one row per `.dat` member, or one error row.
+    """Unzip every archive on the cluster: one row per `.dat` member, one error row for an archive
+    that cannot be opened.
 
     Output: the input columns except `content`, plus tag_id, text (UTF-8 member text) and error.
+    A member that cannot be read has an error instead of text. Members leave the worker one by one.
     """
-    spark = day_archives.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARCHIVES_PER_BATCH))
     carry = [f.name for f in day_archives.schema.fields if f.name != "content"]
     schema = T.StructType([f for f in day_archives.schema.fields if f.name != "content"] + [
         T.StructField("tag_id", T.StringType()),
@@ -71,9 +75,9 @@ def archive_members(day_archives: DataFrame) -> DataFrame:
 
 
 def archive_failures(day_archives: DataFrame) -> DataFrame:
-    """Archives that could not be opened, with the error text."""
+    """Archives and members that could not be read: path, tag_id (NULL for a whole archive), error."""
     return (archive_members(day_archives.select("path", "content"))
-            .where(F.col("error").isNotNull()).select("path", "error"))
+            .where(F.col("error").isNotNull()).select("path", "tag_id", "error"))
 
 
 def member_lines(members: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def archives_to_read(sample_lines: DataFrame, day_archives: DataFrame) -> DataFr
     The archive 'p0N/CODE/YYYYMMDD.zip' is compared with the folder 'p0N/CODE/YYYYMMDD' as
     text, before anything is unzipped.
     """
-    path = F.col("path")
+    path = F.substring_index("path", "/", -3)
     folder = path.substr(F.lit(1), F.length(path) - 4)
     todo = (day_archives.select("path", "content", folder.alias("folder"))
             .join(folder_names(sample_lines), "folder", "left_anti").drop("folder"))

@@ -59,16 +59,15 @@ def tag_signal_map(tag_catalog: DataFrame) -> DataFrame:
     """One signal name per usable tag id of this site.
 
     Keeps codes starting with '1'; removes spaces from the name; drops anode tags, excluded
-    placeholders and the duplicated voltage tag; drops tag ids listed with two different names;
+    placeholders and the duplicated voltage tag; drops tag ids listed with two different names; a
+    tag id listed under several codes with one name is shown under the lowest code;
     where two tag ids of one code feed the same signal, keeps the greatest tag id.
     """
     site = tag_catalog.where(F.col("code").startswith("1"))
     named = _resolved_names(site).where(F.col("name").isNotNull()).select("code", "tag_id", "name")
-    distinct = named.distinct()
-    by_tag = Window.partitionBy("tag_id")
-    unique = (distinct
-              .withColumn("_names", F.count("*").over(by_tag))
-              .where(F.col("_names") == 1)
+    unique = (named.groupBy("tag_id")
+              .agg(F.count_distinct("name").alias("names"), F.min("code").alias("code"), F.min("name").alias("name"))
+              .where(F.col("names") == 1)
               .select(F.col("tag_id"), F.col("code").try_cast("int").alias("code"), "name",
                       _signal_of(F.col("name")).alias("signal")))
     by_signal = Window.partitionBy("code", "signal")
@@ -88,7 +87,7 @@ def catalog_issues(tag_catalog: DataFrame) -> DataFrame:
     resolved = _resolved_names(rows.select("code", "tag_id", "tag_desc", "copies"))
     usable = F.col("code").startswith("1") & F.col("name").isNotNull()
     by_tag = Window.partitionBy("tag_id")
-    names = F.size(F.collect_set(F.when(usable, F.struct("code", "name"))).over(by_tag))
+    names = F.size(F.collect_set(F.when(usable, F.col("name"))).over(by_tag))
     top = (tag_signal_map(tag_catalog).groupBy("code", "signal")
            .agg(F.max("tag_id").alias("top_tag")).withColumnRenamed("code", "code_int"))
     ranked = (resolved.withColumn("names", names)
@@ -135,8 +134,8 @@ CASE WHEN n0 IS NULL OR starts_with(n0, '양극') OR n0 IN ('col1', 'col2') THEN
 TAG_SIGNAL_MAP_SQL = f"""
 WITH r AS (SELECT code, tag_id, replace(tag_desc, ' ', '') AS n0 FROM tag_catalog WHERE code LIKE '1%'),
 k AS (SELECT DISTINCT code, tag_id, {_RESOLVED_NAME} AS name FROM r),
-u AS (SELECT * FROM k WHERE name IS NOT NULL AND tag_id IN (
-        SELECT tag_id FROM k WHERE name IS NOT NULL GROUP BY tag_id HAVING count(*) = 1)),
+u AS (SELECT tag_id, min(code) AS code, min(name) AS name FROM k WHERE name IS NOT NULL
+      GROUP BY tag_id HAVING count(DISTINCT name) = 1),
 s AS (SELECT tag_id, CAST(code AS INTEGER) AS code, name, {_SIGNAL_CASE} AS signal FROM u)
 SELECT tag_id, code, name, signal FROM s
 WHERE tag_id = (SELECT max(tag_id) FROM s s2 WHERE s2.code = s.code AND s2.signal = s.signal)
@@ -146,7 +145,7 @@ CATALOG_ISSUES_SQL = f"""
 WITH g AS (SELECT code, tag_id, tag_desc, count(*) AS copies FROM tag_catalog GROUP BY ALL),
 r AS (SELECT *, replace(tag_desc, ' ', '') AS n0 FROM g),
 n AS (SELECT *, {_RESOLVED_NAME} AS name FROM r),
-names AS (SELECT tag_id, count(DISTINCT code || chr(1) || name) AS names FROM n
+names AS (SELECT tag_id, count(DISTINCT name) AS names FROM n
           WHERE code LIKE '1%' AND name IS NOT NULL GROUP BY tag_id),
 top AS (SELECT code, signal, max(tag_id) AS top_tag FROM ({TAG_SIGNAL_MAP_SQL}) GROUP BY ALL),
 j AS (SELECT n.*, names.names, top.top_tag FROM n

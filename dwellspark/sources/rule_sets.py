@@ -1,15 +1,18 @@
 """Rule-set documents: JSON objects `{rule_id: {param: value}}`.
 
-Documents are parsed by Spark (`from_json`) into one row per rule parameter. A rule set is
+Documents are parsed strictly, with numbers kept as written, into one row per rule parameter. A rule set is
 small, fixed-size configuration, so the rules of the chosen set are then collected to the
 driver and compiled into column expressions; the telemetry itself never leaves the executors.
 """
 
 from __future__ import annotations
 
+import json
 import logging
+import sys
 from dataclasses import dataclass, field
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,9 @@ log = logging.getLogger(__name__)
 
 DOC_SCHEMA = "map<string, map<string, string>>"
 
+# `parse_document` runs in Python workers, which need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class InvalidRuleSet(ValueError):
     """A rule-set document that does not parse, or a set id that does not exist."""
@@ -53,16 +59,31 @@ class Rule:
         return self.params.get(name)
 
 
+def parse_document(doc: str | None) -> dict[str, dict[str, str | None]] | None:
+    """Rules of a document; None unless it is one JSON object whose values are all objects."""
+    def no_constant(name: str) -> None:
+        raise ValueError(f"{name} is not JSON")
+
+    def as_text(value: object) -> str | None:
+        return value if value is None or isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+
+    try:
+        rules = json.loads(doc or "", parse_int=str, parse_float=str, parse_constant=no_constant)
+    except ValueError:
+        return None
+    if not isinstance(rules, dict) or not all(isinstance(params, dict) for params in rules.values()):
+        return None
+    return {rule: {name: as_text(value) for name, value in params.items()} for rule, params in rules.items()}
+
+
 def parsed_documents(rule_sets: DataFrame) -> DataFrame:
     """Every document with `rules` (parsed map, NULL when invalid) and a `valid` flag.
 
     Valid means the text is one JSON object whose values are all objects.
     """
-    trimmed = F.trim(F.col("doc"))
-    rules = F.from_json(F.col("doc"), DOC_SCHEMA)
-    valid = rules.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
-    return rule_sets.select("set_id", "plant_id", "purpose", "issued_at", "doc",
-                            F.when(valid, rules).alias("rules"), valid.alias("valid"))
+    rules = F.udf(parse_document, DOC_SCHEMA)("doc")
+    return rule_sets.select("set_id", "plant_id", "purpose", "issued_at", "doc", rules.alias("rules")) \
+        .withColumn("valid", F.col("rules").isNotNull())
 
 
 def invalid_documents(rule_sets: DataFrame) -> DataFrame:
@@ -82,7 +103,7 @@ def validate_rule_sets(rule_sets: DataFrame) -> DataFrame:
     """One row per set, rule and parameter of every valid document, with any problem.
 
     problem: NULL, 'unknown_category' or 'missing_parameter' (a parameter the category needs
-    is absent or null). A rule without parameters gives one row with a NULL param.
+    is absent or null). A rule without parameters gives no row.
     """
     docs = parsed_documents(rule_sets).where(F.col("valid"))
     rules = docs.select("set_id", F.explode("rules").alias("rule_id", "params"))
@@ -96,7 +117,7 @@ def validate_rule_sets(rule_sets: DataFrame) -> DataFrame:
     checked = rules.select("set_id", "rule_id", category.alias("category"), "params",
                            problem.alias("problem"))
     return checked.select("set_id", "rule_id", "category",
-                          F.explode_outer("params").alias("param", "value"), "problem")
+                          F.explode("params").alias("param", "value"), "problem")
 
 
 def rules_of(validated: DataFrame, set_ids: list[str] | None = None) -> list[Rule]:
@@ -110,8 +131,7 @@ def rules_of(validated: DataFrame, set_ids: list[str] | None = None) -> list[Rul
     for r in rows.collect():
         key = (r["set_id"], r["rule_id"])
         grouped.setdefault(key, {})
-        if r["param"] is not None:
-            grouped[key][r["param"]] = r["value"]
+        grouped[key][r["param"]] = r["value"]
         problems[key] = r["problem"]
     rules = []
     for (set_id, rule_id), params in sorted(grouped.items()):

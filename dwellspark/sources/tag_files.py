@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A timestamp is 'yyyy-MM-dd HH:mm:ss' with an optional fraction of a second.
+TIMESTAMP_SHAPE = "0000-00-00 00:00:00"    # with every digit as 0
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
 SAMPLE_COLUMNS = ("plant_no", "code", "day", "tag_id", "seq", "ts", "raw")
@@ -30,8 +31,10 @@ def _yyyymmdd(text: Column) -> Column:
 def path_keys(path: Column, suffix: str) -> dict[str, Column]:
     """Keys of a day path: 'p0N/CODE/YYYYMMDD/TAG.dat' (suffix '.dat') or 'p0N/CODE/YYYYMMDD.zip'.
 
-    Plain substring functions, no regular expressions: the keys are computed for every line.
+    The keys stand at the end of the path, so absolute paths and URLs work as well. Plain substring
+    functions, no regular expressions: the keys are computed for every line.
     """
+    path = F.substring_index(path, "/", -4 if suffix == ".dat" else -3)
     keys = {
         "plant_no": F.substring(_part(path, 1), 3, 9).try_cast("int"),
         "code": _part(path, 2).try_cast("int"),
@@ -61,12 +64,10 @@ def parse_line_columns(line: Column) -> dict[str, Column]:
     ts_text = F.substring_index(line, ",", 1)
     has_comma = F.instr(line, ",") > 0
     n = F.length(ts_text)
-    # Separators at their fixed places; the digits between them are checked by the cast,
-    # which also rejects impossible dates and times. Text with a fraction is matched fully.
-    separators = ((F.substring(ts_text, 5, 1) == "-") & (F.substring(ts_text, 8, 1) == "-")
-                  & (F.substring(ts_text, 11, 1) == " ") & (F.substring(ts_text, 14, 1) == ":")
-                  & (F.substring(ts_text, 17, 1) == ":"))
-    well_formed = has_comma & F.when(n == 19, separators).otherwise(
+    # Every digit and separator must be at its place; the cast then rejects impossible dates and
+    # times. Text with a fraction is matched fully.
+    shape = F.translate(ts_text, "123456789", "000000000") == TIMESTAMP_SHAPE
+    well_formed = has_comma & F.when(n == 19, shape).otherwise(
         (n > 20) & ts_text.rlike(TIMESTAMP_PATTERN))
     ts = F.when(well_formed, F.substring(ts_text, 1, 19).try_cast("timestamp_ntz"))
     raw = F.when(has_comma, line.substr(F.instr(line, ",") + 1, F.length(line)))
@@ -99,10 +100,11 @@ def dropped_lines_per_file(sample_lines: DataFrame) -> DataFrame:
 def folder_names(sample_lines: DataFrame) -> DataFrame:
     """Distinct day folders 'p0N/CODE/YYYYMMDD' that hold at least one file.
 
-    One string function per line, de-duplicated map-side; joins compare these strings, so no
-    key is parsed per line.
+    String functions only, de-duplicated map-side; joins compare these strings, so no key is
+    parsed per line.
     """
-    return sample_lines.select(F.substring_index("path", "/", 3).alias("folder")).distinct()
+    end = F.substring_index("path", "/", -4)
+    return sample_lines.select(F.substring_index(end, "/", 3).alias("folder")).distinct()
 
 
 def folder_days(sample_lines: DataFrame) -> DataFrame:

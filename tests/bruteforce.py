@@ -98,7 +98,7 @@ def signal_map(folder):
     per_tag = defaultdict(set)
     for code, tag, name in rows:
         per_tag[tag].add((code, name))
-    unique = {tag: next(iter(v)) for tag, v in per_tag.items() if len(v) == 1}
+    unique = {tag: min(v) for tag, v in per_tag.items() if len({name for _, name in v}) == 1}
     best = {}
     for tag, (code, name) in unique.items():
         sig = NAME_TO_SIGNAL.get(name, name)
