@@ -16,13 +16,25 @@ from dwellspark.session import checkpoint_root
 
 _WORD = re.compile(r"\w+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000        # texts handed to a Python worker at once while a stage is kept
 
 
 def stage_cut(df: DataFrame) -> DataFrame:
     """Compute `df` now and keep it in the shared checkpoint folder, so that later steps reread
-    it instead of computing it again, also after executors were lost."""
+    it instead of computing it again, also after executors were lost.
+
+    Meanwhile Python workers get fewer rows at once, as texts may be long; the session's own setting
+    holds again afterwards.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    conf = df.sparkSession.conf
+    before = conf.get(BATCH_SETTING)
+    conf.set(BATCH_SETTING, BATCH_ROWS)
+    try:
+        return df.checkpoint()
+    finally:
+        conf.set(BATCH_SETTING, before)
 
 
 def dealt_anew(df: DataFrame) -> DataFrame:
