@@ -67,13 +67,17 @@ def _unmarked(signal: str, filled: Column) -> Column:
     return F.nanvl(filled, F.lit(None).cast("double"))
 
 
-def day_segments(mapped: DataFrame, bounds: DataFrame) -> DataFrame:
+def day_segments(mapped: DataFrame, bounds: DataFrame, zero_fill: bool = True,
+                 beyond_last: bool = False) -> DataFrame:
     """Run-length encoded frame of every equipment-day, over [start_t, end_t] of `bounds`.
 
     `mapped` holds samples with `signal`, `t` (epoch seconds), `seq` and `raw`. Rows of a day
     are sorted once by (t, seq) and filled by one window: the last row of each second then
     holds, for every signal, its latest sample by seq at or before that second, which is
     exactly the deduplicated fill. A day partition holds only that day's rule-signal samples.
+
+    A signal is 0 before its first sample; without `zero_fill` it is NULL there. Set `beyond_last`
+    where `bounds` reach past a signal's last sample: the same then holds after that sample.
     """
     rule_rows = mapped.where(F.col("signal").isin(*SIGNALS)).select(
         *DK, "t", "seq", "signal",
@@ -83,6 +87,11 @@ def day_segments(mapped: DataFrame, bounds: DataFrame) -> DataFrame:
     anchors = bounds.select(*DK, F.col("start_t").alias("t"), F.lit(-1).cast("bigint").alias("seq"),
                             F.lit(None).cast("string").alias("signal"), "end_t")
     rows = rule_rows.unionByName(anchors, allowMissingColumns=True)
+    if beyond_last:
+        # The value ends with the last sample, so a segment has to start right after that.
+        ends = rule_rows.groupBy(*DK, "signal").agg((F.max("t") + 1).alias("t")).select(
+            *DK, "t", F.lit(-1).cast("bigint").alias("seq"))
+        rows = rows.unionByName(ends, allowMissingColumns=True)
     is_sig = {s: F.col("signal") == s for s in SIGNALS}
     value = {s: F.col("_v_valve") if s == "valve" else
              F.col("_v_text") if s in config.TEXT_SIGNALS else F.col("_v_num") for s in SIGNALS}
@@ -95,9 +104,13 @@ def day_segments(mapped: DataFrame, bounds: DataFrame) -> DataFrame:
         F.lead("t").over(w).alias("_next"),
         *[F.last(F.when(is_sig[s], value[s]), ignorenulls=True).over(upto).alias(f"_f_{s}")
           for s in SIGNALS],
-        *[F.max(F.coalesce(is_sig[s], F.lit(False))).over(whole).alias(f"_has_{s}") for s in SIGNALS])
+        *[F.max(F.coalesce(is_sig[s], F.lit(False))).over(whole).alias(f"_has_{s}") for s in SIGNALS],
+        *[F.max(F.when(is_sig[s], F.col("t"))).over(whole).alias(f"_last_{s}") for s in SIGNALS if beyond_last])
     last_of_second = F.col("_next").isNull() | (F.col("_next") != F.col("t"))
-    values = [F.when(F.col(f"_f_{s}").isNull(), F.when(F.col(f"_has_{s}"), _zero(s)))
+    outside = {s: F.col(f"_f_{s}").isNull() for s in SIGNALS}
+    if beyond_last:
+        outside = {s: outside[s] | (F.col("t") > F.col(f"_last_{s}")) for s in SIGNALS}
+    values = [F.when(outside[s], F.when(F.col(f"_has_{s}") & F.lit(zero_fill), _zero(s)))
               .otherwise(_unmarked(s, F.col(f"_f_{s}"))).alias(s) for s in SIGNALS]
     end = F.least(F.coalesce(F.col("_next") - 1, F.col("end_t")), F.col("end_t"))
     return (filled.where(last_of_second & (F.col("t") <= F.col("end_t")))

@@ -28,16 +28,19 @@ def map_signals(samples: DataFrame, signal_map: DataFrame) -> DataFrame:
     return samples.join(sig, "tag_id").withColumn("t", epoch_seconds("ts"))
 
 
-def day_bounds(mapped: DataFrame) -> DataFrame:
+def day_bounds(mapped: DataFrame, latest_end: bool = False) -> DataFrame:
     """Per equipment-day: earliest first sample and earliest last sample over its mapped tags.
 
+    With `latest_end` the day lasts until the last sample of any tag instead.
+
     Duplicates within a second do not move a tag's first or last second, so this runs on
     mapped samples before deduplication, as two partial aggregations.
     """
     per_tag = (mapped.groupBy(*DK, "tag_id")
                .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t")))
     return (per_tag.groupBy(*DK)
-            .agg(F.min("first_t").alias("start_t"), F.min("last_t").alias("end_t"),
+            .agg(F.min("first_t").alias("start_t"),
+                 (F.max if latest_end else F.min)("last_t").alias("end_t"),
                  F.count("*").alias("tags")))
 
 

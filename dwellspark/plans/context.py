@@ -33,12 +33,17 @@ class DwellPlan:
     """The job's tables and every derived stage, built on first use."""
 
     def __init__(self, spark: SparkSession, tables: dict[str, DataFrame],
-                 samples: DataFrame | None = None):
+                 samples: DataFrame | None = None, latest_end: bool = False, zero_fill: bool = True):
         """`samples` replaces the samples read from lines and archives, for callers that already
-        hold typed samples (plant_no, code, day, tag_id, seq, ts, raw)."""
+        hold typed samples (plant_no, code, day, tag_id, seq, ts, raw).
+
+        With `latest_end` a day's frame ends with the last sample of any tag, by default with the
+        first tag that stops. Without `zero_fill` a signal is NULL, not 0, outside its samples.
+        """
         self.spark = spark
         self.tables = tables
         self._given_samples = samples
+        self.latest_end, self.zero_fill = latest_end, zero_fill
         self._rules: dict[str, list[rule_sets.Rule]] = {}
         self._persisted: list[DataFrame] = []
         if spark.conf.get(WINDOW_BUFFER_KEY, "4096") == "4096":
@@ -54,6 +59,12 @@ class DwellPlan:
         df.count()
         return df
 
+    def variant(self, latest_end: bool, zero_fill: bool) -> "DwellPlan":
+        """A plan over the same mapped samples, which stay with this plan, with other frame options."""
+        other = DwellPlan(self.spark, self.tables, self._given_samples, latest_end, zero_fill)
+        other.mapped = self.mapped
+        return other
+
     def finish(self, result: DataFrame) -> DataFrame:
         """Materialise a result with a reliable checkpoint and release the persisted stages."""
         checkpoint_root(self.spark)
@@ -109,13 +120,13 @@ class DwellPlan:
 
     @cached_property
     def bounds(self) -> DataFrame:
-        return samples.day_bounds(self.mapped)
+        return samples.day_bounds(self.mapped, self.latest_end)
 
     # Frames -------------------------------------------------------------------------------
 
     @cached_property
     def day_segments(self) -> DataFrame:
-        return frames.day_segments(self.mapped, self.bounds)
+        return frames.day_segments(self.mapped, self.bounds, self.zero_fill, self.latest_end)
 
     @cached_property
     def segments(self) -> DataFrame:

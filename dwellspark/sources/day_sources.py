@@ -6,11 +6,13 @@ are never opened. Folder and archive samples are never mixed for one day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellspark.sources.archives import archive_samples, with_archive_keys
-from dwellspark.sources.tag_files import folder_names, ingest_tag_files
+from dwellspark.sources.tag_files import folder_names, ingest_tag_files, path_keys
 
 
 def archives_to_read(sample_lines: DataFrame, day_archives: DataFrame) -> DataFrame:
@@ -19,9 +21,7 @@ def archives_to_read(sample_lines: DataFrame, day_archives: DataFrame) -> DataFr
     The archive 'p0N/CODE/YYYYMMDD.zip' is compared with the folder 'p0N/CODE/YYYYMMDD' as
     text, before anything is unzipped.
     """
-    path = F.substring_index("path", "/", -3)
-    folder = path.substr(F.lit(1), F.length(path) - 4)
-    todo = (day_archives.select("path", "content", folder.alias("folder"))
+    todo = (day_archives.select("path", "content", _archive_folder().alias("folder"))
             .join(folder_names(sample_lines), "folder", "left_anti").drop("folder"))
     keyed = with_archive_keys(todo)
     return keyed.where(F.col("plant_no").isNotNull() & F.col("code").isNotNull()
@@ -34,3 +34,23 @@ def resolve_day_sources(sample_lines: DataFrame, day_archives: DataFrame) -> Dat
     from_zip = archive_samples(archives_to_read(sample_lines, day_archives)).withColumn(
         "source", F.lit("zip"))
     return from_dir.unionByName(from_zip)
+
+
+def _archive_folder() -> Column:
+    """The day folder 'p0N/CODE/YYYYMMDD' that an archive's path stands for."""
+    path = F.substring_index("path", "/", -3)
+    return path.substr(F.lit(1), F.length(path) - 4)
+
+
+def lines_without_archive(sample_lines: DataFrame, day_archives: DataFrame) -> DataFrame:
+    """Lines of the day folders that have no archive, as if the other folders had not arrived yet."""
+    folder = F.substring_index(F.substring_index("path", "/", -4), "/", 3)
+    return sample_lines.withColumn("folder", folder).join(
+        day_archives.select(_archive_folder().alias("folder")).distinct(), "folder", "left_anti").drop("folder")
+
+
+def last_day(sample_lines: DataFrame, day_archives: DataFrame) -> date | None:
+    """The latest day that has a folder or an archive."""
+    folders = folder_names(sample_lines).unionByName(day_archives.select(_archive_folder().alias("folder")))
+    day = path_keys(F.concat("folder", F.lit(".zip")), ".zip")["day"]
+    return folders.agg(F.max(day)).first()[0]
