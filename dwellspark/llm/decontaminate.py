@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellspark.llm.common import rolling_hashes, runs, word_hashes
+from dwellspark.llm.common import rolling_hashes, runs, stage_cut, word_hashes
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
@@ -118,5 +118,5 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MAT
         .agg(F.collect_set(F.struct("at", "places")).alias("hits")) \
         .select("doc_id", "item_id", "words", _tiles(min_match)("hits").alias("tiles"))
     covered = F.aggregate("tiles", F.lit(0), lambda total, t: total + t["words"])
-    return tiles.select("doc_id", "item_id", (covered / F.col("words")).alias("coverage"), "tiles") \
-        .where(F.col("coverage") >= min_coverage)
+    return stage_cut(tiles.select("doc_id", "item_id", (covered / F.col("words")).alias("coverage"), "tiles")
+                     .where(F.col("coverage") >= min_coverage))
