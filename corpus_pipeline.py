@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellspark.llm.common import unused_name
+from dwellspark.llm.common import stage_cut, unused_name
 from dwellspark.llm.decontaminate import contaminated
 from dwellspark.llm.language_id import keep_identified
 from dwellspark.llm.line_dedup import remove_repeated_lines
@@ -21,14 +21,15 @@ from dwellspark.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised."""
-    return keep_identified(docs)
+    return stage_cut(keep_identified(docs))    # whole texts pass through Python, few at once
 
 
 def no_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that an earlier one has; those with nothing else left go."""
     removed = unused_name(docs, "lines_removed")
-    return remove_repeated_lines(docs, removed) \
-        .where((F.col(removed) == 0) | F.col("text").rlike(r"\S")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return stage_cut(remove_repeated_lines(docs, removed)
+                     .where((F.col(removed) == 0) | F.col("text").rlike(r"\S"))
+                     .select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
