@@ -18,15 +18,15 @@ from dwellspark import config
 from dwellspark.operators import episodes as ep
 from dwellspark.operators import frames, hunting, rules, samples
 from dwellspark.session import checkpoint_root
-from dwellspark.sources import day_sources, metadata, rule_sets
+from dwellspark.sources import day_sources, metadata, rule_sets, tag_files
 from dwellspark.sources.tables import TABLE_NAMES, read_table
 
 EPISODE_KEYS = ["run_id", "day", "set_id", "rule_id"]
 
 # A day partition of the fill window holds tens of thousands of rows; above Spark's default
-# of 4096 buffered rows the window switches to a slower external buffer.
+# of 4096 buffered rows the window switches to a slower external buffer. Larger days still do.
 WINDOW_BUFFER_KEY = "spark.sql.windowExec.buffer.in.memory.threshold"
-WINDOW_BUFFER_ROWS = 1 << 20
+WINDOW_BUFFER_ROWS = 1 << 17
 
 
 class DwellPlan:
@@ -46,8 +46,6 @@ class DwellPlan:
         self.latest_end, self.zero_fill = latest_end, zero_fill
         self._rules: dict[str, list[rule_sets.Rule]] = {}
         self._persisted: list[DataFrame] = []
-        if spark.conf.get(WINDOW_BUFFER_KEY, "4096") == "4096":
-            spark.conf.set(WINDOW_BUFFER_KEY, str(WINDOW_BUFFER_ROWS))
 
     def reuse(self, df: DataFrame) -> DataFrame:
         """Persist a stage read by several branches and fill it at once, so upstream work runs
@@ -108,13 +106,23 @@ class DwellPlan:
             return self._given_samples
         return day_sources.resolve_day_sources(self.table("sample_lines"), self.table("day_archives"))
 
+    @cached_property
+    def run_samples(self) -> DataFrame:
+        """Samples of the equipment-days that runs touch; other days are neither parsed nor unzipped."""
+        if self._given_samples is not None:
+            return self._given_samples
+        # Persisted folder lists have a known size, by which Spark decides whether to broadcast them.
+        wanted = self.reuse(self.run_days.select("folder").distinct())
+        lines, archives = day_sources.of_folders(self.table("sample_lines"), self.table("day_archives"), wanted)
+        return day_sources.resolve_day_sources(lines, archives, self.reuse(tag_files.folder_names(lines)))
+
     @cached_property
     def mapped(self) -> DataFrame:
         # Tags that feed no rule (cell voltages and the like) only count towards the day
         # bounds, so only their times are kept; this keeps the persisted stage small where one
         # equipment logs many fast tags.
         rule = F.col("signal").isin(*config.SIGNALS)
-        return self.reuse(samples.map_signals(self.samples, self.signal_map).select(
+        return self.reuse(samples.map_signals(self.run_samples, self.signal_map).select(
             "plant_no", "code", "day", "tag_id", "signal", "t",
             F.when(rule, F.col("seq")).alias("seq"), F.when(rule, F.col("raw")).alias("raw")))
 
@@ -131,7 +139,13 @@ class DwellPlan:
     @cached_property
     def segments(self) -> DataFrame:
         windows = frames.run_day_windows(self.runs_meta, self.run_days)
-        return self.reuse(frames.run_segments(self.day_segments, windows))
+        found, conf = frames.run_segments(self.day_segments, windows), self.spark.conf
+        before = conf.get(WINDOW_BUFFER_KEY, "4096")
+        conf.set(WINDOW_BUFFER_KEY, max(int(before), WINDOW_BUFFER_ROWS))
+        try:
+            return self.reuse(found)
+        finally:
+            conf.set(WINDOW_BUFFER_KEY, before)
 
     @cached_property
     def gate(self) -> DataFrame:

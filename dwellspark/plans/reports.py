@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dwellspark import config
 from dwellspark.functions.text import category_of
-from dwellspark.functions.timecols import to_timestamp_ntz
+from dwellspark.functions.timecols import epoch_seconds, to_timestamp_ntz
 from dwellspark.operators import episodes as ep
 from dwellspark.operators import frames
 from dwellspark.operators import samples as samples_ops
@@ -90,7 +90,8 @@ def catalog_issues(spark: SparkSession, folder: str) -> DataFrame:
 def day_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Per equipment-day: earliest first and earliest last sample over its mapped tags."""
     plan = _plan(spark, folder)
-    out = plan.bounds.select(*DK, to_timestamp_ntz("start_t").alias("start_ts"),
+    bounds = samples_ops.day_bounds(samples_ops.map_signals(plan.samples, plan.signal_map))
+    out = bounds.select(*DK, to_timestamp_ntz("start_t").alias("start_ts"),
                              to_timestamp_ntz("end_t").alias("end_ts"), F.col("tags").cast("bigint"))
     return plan.finish(out)
 
@@ -213,16 +214,20 @@ def day_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per equipment-day: source used, tag files, unknown tags, rule signals and grid bounds."""
     plan = _plan(spark, folder)
     smap = plan.signal_map.select("tag_id", "signal")
-    tags = (plan.samples.select(*DK, "tag_id", "source").distinct()
+    t = epoch_seconds("ts")
+    tags = (plan.samples.groupBy(*DK, "tag_id")
+            .agg(F.first("source").alias("source"), F.min(t).alias("first_t"), F.max(t).alias("last_t"))
             .join(smap, "tag_id", "left"))
+    known = F.col("signal").isNotNull()
     rule = F.col("signal").isin(*config.SIGNALS)
     per_day = tags.groupBy(*DK).agg(
         F.first("source").alias("source"),
         F.count("*").alias("tag_files"),
         F.count_if(F.col("signal").isNull()).alias("unknown_tags"),
-        F.array_sort(F.collect_set(F.when(rule, F.col("signal")))).alias("signals"))
-    bounds = plan.bounds.select(*DK, "start_t", "end_t")
-    out = per_day.join(bounds, DK, "left").select(
+        F.array_sort(F.collect_set(F.when(rule, F.col("signal")))).alias("signals"),
+        F.min(F.when(known, F.col("first_t"))).alias("start_t"),
+        F.min(F.when(known, F.col("last_t"))).alias("end_t"))
+    out = per_day.select(
         *DK, "source", "tag_files", "unknown_tags", "signals",
         to_timestamp_ntz("start_t").alias("start_ts"), to_timestamp_ntz("end_t").alias("end_ts"),
         (F.col("end_t") - F.col("start_t") + 1).cast("bigint").alias("grid_seconds"))

@@ -12,26 +12,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellspark.sources.archives import archive_samples, with_archive_keys
-from dwellspark.sources.tag_files import folder_names, ingest_tag_files, path_keys
+from dwellspark.sources.tag_files import folder_name, folder_names, ingest_tag_files, path_keys
 
 
-def archives_to_read(sample_lines: DataFrame, day_archives: DataFrame) -> DataFrame:
+def of_folders(sample_lines: DataFrame, day_archives: DataFrame, folders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines and archives of some equipment-days, given as `folder`; always whole days."""
+    lines = sample_lines.withColumn("folder", folder_name()).join(folders, "folder", "left_semi")
+    archives = day_archives.withColumn("folder", _archive_folder()).join(folders, "folder", "left_semi")
+    return lines.drop("folder"), archives.drop("folder")
+
+
+def archives_to_read(sample_lines: DataFrame, day_archives: DataFrame, folders: DataFrame | None = None) -> DataFrame:
     """Archives (path, content, plant_no, code, day) whose day has no folder file.
 
+    `folders` are the day folders of the lines, for callers that hold them already: where Spark knows
+    that they are few, it broadcasts them and does not shuffle the archives.
+
     The archive 'p0N/CODE/YYYYMMDD.zip' is compared with the folder 'p0N/CODE/YYYYMMDD' as
     text, before anything is unzipped.
     """
     todo = (day_archives.select("path", "content", _archive_folder().alias("folder"))
-            .join(folder_names(sample_lines), "folder", "left_anti").drop("folder"))
+            .join(folder_names(sample_lines) if folders is None else folders, "folder", "left_anti").drop("folder"))
     keyed = with_archive_keys(todo)
     return keyed.where(F.col("plant_no").isNotNull() & F.col("code").isNotNull()
                        & F.col("day").isNotNull())
 
 
-def resolve_day_sources(sample_lines: DataFrame, day_archives: DataFrame) -> DataFrame:
+def resolve_day_sources(sample_lines: DataFrame, day_archives: DataFrame, folders: DataFrame | None = None) -> DataFrame:
     """Samples of every equipment-day from its folder ('dir') or else its archive ('zip')."""
     from_dir = ingest_tag_files(sample_lines).withColumn("source", F.lit("dir"))
-    from_zip = archive_samples(archives_to_read(sample_lines, day_archives)).withColumn(
+    from_zip = archive_samples(archives_to_read(sample_lines, day_archives, folders)).withColumn(
         "source", F.lit("zip"))
     return from_dir.unionByName(from_zip)
 
@@ -44,8 +54,7 @@ def _archive_folder() -> Column:
 
 def lines_without_archive(sample_lines: DataFrame, day_archives: DataFrame) -> DataFrame:
     """Lines of the day folders that have no archive, as if the other folders had not arrived yet."""
-    folder = F.substring_index(F.substring_index("path", "/", -4), "/", 3)
-    return sample_lines.withColumn("folder", folder).join(
+    return sample_lines.withColumn("folder", folder_name()).join(
         day_archives.select(_archive_folder().alias("folder")).distinct(), "folder", "left_anti").drop("folder")
 
 

@@ -103,8 +103,12 @@ def folder_names(sample_lines: DataFrame) -> DataFrame:
     String functions only, de-duplicated map-side; joins compare these strings, so no key is
     parsed per line.
     """
-    end = F.substring_index("path", "/", -4)
-    return sample_lines.select(F.substring_index(end, "/", 3).alias("folder")).distinct()
+    return sample_lines.select(folder_name().alias("folder")).distinct()
+
+
+def folder_name() -> Column:
+    """The day folder 'p0N/CODE/YYYYMMDD' of a line's path."""
+    return F.substring_index(F.substring_index("path", "/", -4), "/", 3)
 
 
 def folder_days(sample_lines: DataFrame) -> DataFrame:
