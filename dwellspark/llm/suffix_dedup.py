@@ -1,20 +1,21 @@
-"""Passages that repeat across the corpus, by a sparse suffix array.
+"""Passages that repeat across the corpus, by a sparse suffix index.
 
-Only suffixes that start at minimisers are kept: the word whose short run of words has the lowest
-hash within each window of `WINDOW` words. Two copies of a passage of `min_words` words keep the same
-suffixes, and one of them starts early enough to match for `min_words - WINDOW + 1` words. So suffixes
-whose first words occur only once go at once. Those left are joined to spans per document; the
-suffixes at the ends of the spans are sorted over the cluster together with the words around them,
-compared with their neighbours in that order, and the match is extended to the left and right.
+A passage repeats if every run of `min_words` words in it also occurs elsewhere. Comparing all these
+runs would take a row for every word, so first only suffixes at minimisers are compared: the word whose
+short run of words has the lowest hash within each window of `WINDOW` words. Every run of `min_words`
+words holds one near its start, and two copies of a run hold the same one, followed by the same
+`min_words - WINDOW + 1` words. So where these first words of a suffix occur only once, no run around it
+repeats. If all places of a suffix have the same words around it too, all runs there repeat. Only the
+runs around the other suffixes, mostly at the ends of copied passages, are compared one by one.
 
 Defined results: words are lower-cased and punctuation is ignored; null and short texts have no
-spans; a passage repeated within one document counts; repeated rows count as one document; rows
-without a doc_id are left out.
+passages; a passage repeated within one document counts; passages that overlap become one; repeated
+rows count as one document; rows without a doc_id are left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,136 +27,103 @@ from dwellspark.llm.common import dealt_anew, rolling_hashes, stage_cut, word_ha
 MIN_WORDS = 50
 WINDOW = 16              # neighbouring words of which one suffix at least is kept
 SEED = 4                 # words hashed to choose it
+BASE = 0x9E3779B97F4A7C15
 
 
-def minimisers(words: np.ndarray, window: int = WINDOW, seed: int = SEED) -> np.ndarray:
-    """Positions of the lowest hash in each window, ascending."""
-    hashes = rolling_hashes(words, seed)
-    if len(hashes) < window:
-        return np.empty(0, np.int64)
-    low = np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1)
-    return np.unique(low + np.arange(len(low)))
+def minimisers(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the suffixes kept, and the first and last start of the runs of `min_words` words
+    that each stands for; every run has exactly one."""
+    starts = len(words) - min_words + 1
+    if starts <= 0:
+        return (np.empty(0, np.int64),) * 3
+    hashes = rolling_hashes(words[:starts + WINDOW + SEED - 2], SEED)
+    at = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW).argmin(axis=1) + np.arange(starts)
+    ends = np.append(np.flatnonzero(np.diff(at)), starts - 1)
+    return at[ends], np.append(0, ends[:-1] + 1), ends
 
 
-def _head_keys(words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of the `size` words from each position."""
-    key = np.zeros(len(at), np.uint64)
-    for k in range(size):
-        key = key * np.uint64(0x9E3779B97F4A7C15) + words[at + k]
-    return (key ^ (key >> np.uint64(29))).view(np.int64)
+def span_hashes(words: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the words from each start up to each end, wherever they stand."""
+    up, down = (np.full(len(words) + 1, base, np.uint64) for base in (BASE, pow(BASE, -1, 1 << 64)))
+    up[0] = down[0] = 1
+    total = np.append(np.uint64(0), np.cumsum(words * np.cumprod(up)[:-1], dtype=np.uint64))
+    down = np.cumprod(down)
+    return lambda start, end: ((total[end] - total[start]) * down[start]).view(np.int64)
 
 
-def _suffixes(head: int):
+def _suffixes(min_words: int):
+    """Every suffix kept: the hash of its first words (key) and of all runs it stands for (around)."""
+    head = min_words - WINDOW + 1
+
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, places, keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            found = [np.empty((5, 0), np.int64)]
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 words = word_hashes(text)
-                at = minimisers(words)
-                at = at[at + head <= len(words)]
-                ids.append(np.full(len(at), doc_id, np.int64))
-                places.append(at)
-                keys.append(_head_keys(words, at, head))
-            yield pd.DataFrame({"doc_id": np.concatenate(ids), "at": np.concatenate(places).astype(np.int32),
-                                "key": np.concatenate(keys)})
+                at, first, last = minimisers(words, min_words)
+                if len(at):
+                    hashed = span_hashes(words)
+                    found.append(np.stack([np.full(len(at), doc_id), first, last, hashed(at, at + head),
+                                           hashed(first, last + min_words)]))
+            yield pd.DataFrame(dict(zip(["doc_id", "first", "last", "key", "around"], np.concatenate(found, axis=1),
+                                        strict=True)))
     return apply
 
 
-def merged(places: np.ndarray, head: int) -> list[tuple[int, int]]:
-    """First and last suffix of each stretch that the first words of the suffixes cover without a gap."""
-    cut = np.flatnonzero(np.diff(places) > head)
-    return list(zip(places[np.append(0, cut + 1)].tolist(), places[np.append(cut, len(places) - 1)].tolist(),
-                    strict=True))
-
-
-def _span_ends(head: int):
-    """Both ends of every span, with the words next to them, nearest first, as 8 hex digits each."""
+def _single_runs(min_words: int):
+    """Every run of `min_words` words that starts within the given stretches of a text."""
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["found"], strict=True):
+            found = [np.empty((3, 0), np.int64)]
+            for doc_id, text, stretches in zip(batch["doc_id"], batch["text"], batch["stretches"], strict=True):
                 words = word_hashes(text)
-                first_of = {f["at"]: f["first_doc_id"] for f in found}
-                for first, last in merged(np.array(sorted(first_of)), head):
-                    key_first, key_last = _head_keys(words, np.array([first, last]), head).tolist()
-                    left, right = words[max(0, first - WINDOW):first][::-1], words[last + head:last + head + WINDOW]
-                    for key, side, near in ((key_first, 0, left), (key_last, 1, right)):
-                        context = "".join(f"{w & 0xFFFFFFFF:08x}" for w in near.tolist())
-                        rows.append((key, side, context, doc_id, first, last + head, first_of[first]))
-            yield pd.DataFrame(rows, columns=["key", "side", "context", "doc_id", "start", "end", "first_doc_id"])
+                start = np.concatenate([np.arange(s["first"], s["last"] + 1) for s in stretches])
+                start = start[start + min_words <= len(words)]    # another row of this doc_id may be longer
+                found.append(np.stack([np.full(len(start), doc_id), start,
+                                       span_hashes(words)(start, start + min_words)]))
+            yield pd.DataFrame(dict(zip(["doc_id", "first", "key"], np.concatenate(found, axis=1), strict=True)))
     return apply
 
 
-ENDS = "key long, side int, context string, doc_id long, start int, end int, first_doc_id long"
-
-
-def common_words(a: str, b: str) -> int:
-    """Number of words with which two contexts begin alike."""
-    n = 0
-    while n < min(len(a), len(b)) and a[n:n + 8] == b[n:n + 8]:
-        n += 8
-    return n // 8
-
+def merged(stretches: list[tuple[int, int, int]], min_words: int) -> list[tuple[int, int, int]]:
+    """Start, length and first_doc_id of the passages that overlapping runs form, from the first and last
+    start of stretches of runs and the lowest document that has them."""
+    out: list[list[int]] = []
+    for first, last, first_doc_id in sorted(stretches):
+        if out and first < out[-1][1]:
+            out[-1][1] = max(out[-1][1], last + min_words)
+        else:
+            out.append([first, last + min_words, first_doc_id])
+    return [(start, end - start, first_doc_id) for start, end, first_doc_id in out]
 
-def _edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The first and last row of a sorted part."""
-    first = last = None
-    for batch in batches:
-        if len(batch):
-            first = batch.iloc[:1] if first is None else first
-            last = batch.iloc[-1:]
-    if first is not None:
-        yield pd.concat([first, last])
 
-
-def _extended(outer: dict[int, list[tuple]]):
-    """Extension of every end: the best match with the row before and the row after in sorted order."""
+def _passages(min_words: int):
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = waiting = None
-        part = None
-
-        def row(now: tuple, neighbours: list[tuple | None]) -> tuple:
-            grown = max([common_words(now[2], n[2]) for n in neighbours if n and n[:2] == now[:2]], default=0)
-            return (*now[3:], now[1], grown)
-
-        names = ["doc_id", "start", "end", "first_doc_id", "side", "grown"]
         for batch in batches:
-            out = []
-            for *now, part in batch.itertuples(index=False, name=None):
-                if waiting is None:
-                    before = outer[part][0]
-                else:
-                    out.append(row(waiting, [before, now]))
-                    before = waiting
-                waiting = now
-            yield pd.DataFrame(out, columns=names)
-        if waiting is not None:
-            yield pd.DataFrame([row(waiting, [before, outer[part][1]])], columns=names)
+            rows = [(doc_id, *passage) for doc_id, found in zip(batch["doc_id"], batch["found"], strict=True)
+                    for passage in merged([(f["first"], f["last"], f["first_doc_id"]) for f in found], min_words)]
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "words", "first_doc_id"])
     return apply
 
 
+def _repeated(places: DataFrame, *more: F.Column) -> DataFrame:
+    """The keys found at more than one place, with the lowest document that has them."""
+    return places.groupBy("key").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"),
+                                     F.min("first").alias("low"), F.max("first").alias("high"), *more) \
+        .where("first_doc_id < last_doc_id or low < high").drop("last_doc_id", "low", "high")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per passage of at least `min_words` words that also occurs elsewhere: doc_id, start and
     words (counted in words), and first_doc_id, the lowest document that has its beginning."""
-    head = min_words - WINDOW + 1
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    suffixes = docs.mapInPandas(_suffixes(head), "doc_id long, at int, key long")
-    twice = suffixes.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc_id")) \
-        .where("n > 1").drop("n")
-    found = suffixes.join(dealt_anew(twice), "key").groupBy("doc_id") \
-        .agg(F.collect_set(F.struct("at", "first_doc_id")).alias("found"))
-    order = ["key", "side", "context", "doc_id", "start"]
-    ends = docs.join(found, "doc_id").mapInPandas(_span_ends(head), ENDS)
-    ends = stage_cut(ends.repartitionByRange(*order).sortWithinPartitions(*order)
-                     .withColumn("part", F.spark_partition_id()))
-    edges = sorted(map(tuple, ends.mapInPandas(_edges, ends.schema).collect()), key=lambda r: r[-1])
-    firsts, lasts = [list(r[:-1]) for r in edges[::2]], [list(r[:-1]) for r in edges[1::2]]
-    outer = {r[-1]: (lasts[i - 1] if i else None, firsts[i + 1] if i + 1 < len(firsts) else None)
-             for i, r in enumerate(edges[::2])}
-    grown = ends.mapInPandas(_extended(outer), "doc_id long, start int, end int, first_doc_id long, side int, grown int")
-    left, right = (F.max(F.when(F.col("side") == side, F.col("grown"))) for side in (0, 1))
-    return grown.groupBy("doc_id", "start", "end").agg(F.min("first_doc_id").alias("first_doc_id"),
-                                                      left.alias("left"), right.alias("right")) \
-        .select("doc_id", (F.col("start") - F.col("left")).alias("start"),
-                (F.col("end") - F.col("start") + F.col("left") + F.col("right")).alias("words"), "first_doc_id") \
-        .where(F.col("words") >= min_words)
+    suffixes = docs.mapInPandas(_suffixes(min_words), "doc_id long, first int, last int, key long, around long")
+    twice = _repeated(suffixes, (F.min("around") == F.max("around")).alias("alike"))
+    found = stage_cut(suffixes.select("doc_id", "first", "last", "key").join(dealt_anew(twice), "key").drop("key"))
+    unlike = found.where("not alike").groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("stretches"))
+    single = stage_cut(docs.join(unlike, "doc_id").mapInPandas(_single_runs(min_words), "doc_id long, first int, key long"))
+    single = single.join(dealt_anew(_repeated(single)), "key").withColumn("last", F.col("first"))
+    columns = ["doc_id", "first", "last", "first_doc_id"]
+    return found.where("alike").select(columns).union(single.select(columns)) \
+        .groupBy("doc_id").agg(F.collect_list(F.struct(*columns[1:])).alias("found")) \
+        .mapInPandas(_passages(min_words), "doc_id long, start int, words int, first_doc_id long")

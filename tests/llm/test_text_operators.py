@@ -214,6 +214,29 @@ def test_repeated_passages_cover_shared_words(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_quoted_from_a_copied_text_are_whole(spark):
+    """Every run of fifty words that has a second place, against all runs compared."""
+    rng = random.Random(12)
+    long_text, other = sentence(rng, 400).split(), sentence(rng, 300).split()
+    texts = [" ".join(long_text), " ".join(long_text), " ".join(other), " ".join(other[40:190] + long_text[:49])]
+    for n in range(50, 61):
+        at = rng.randrange(60, 300)
+        texts.append(" ".join([sentence(rng, 20), *long_text[at:at + n], sentence(rng, 25)]))
+    # One match reaches further left and one further right, but neither has fifty words.
+    texts += [" ".join([sentence(rng, 9), *other[200:245], sentence(rng, 9)]),
+              " ".join([sentence(rng, 9), *other[205:251], sentence(rng, 9)])]
+    places = {}
+    for i, text in enumerate(texts):
+        words = text.split()
+        for k in range(len(words) - 49):
+            places.setdefault(tuple(words[k:k + 50]), []).append((10 + i, k))
+    want = {(i, w) for found in places.values() if len(found) > 1 for i, k in found for w in range(k, k + 50)}
+    docs = docs_of(spark, texts)
+    found = repeated_passages(docs.union(docs)).collect()
+    assert {(r.doc_id, w) for r in found for w in range(r.start, r.start + r.words)} == want
+    assert sorted(r.words for r in found if r.doc_id >= 14) == list(range(50, 61))
+
+
 def test_fingerprints_follow_the_edit(spark):
     rng = random.Random(10)
     texts = [sentence(rng, rng.randint(5, 200)) for _ in range(40)] + [None, "", "é" * 9, "é" * 9]
