@@ -40,10 +40,10 @@ class WordIds(dict):
         word, space = (key, " ") if isinstance(key, str) else (key[0], "")
         if not word or word[0].isspace() or word[-1].isspace():
             return None
-        head, line, tail = word.partition("\n")
-        if line and not head[-1:].isspace() and not tail[:1].isspace():
-            start, end = self[head if space else (head,)], self[(tail,)]
-            return None if start is None or end is None else start + self.line_end + end
+        if "\n" in word:
+            lines = word.split("\n")
+            if all(line and not line[0].isspace() and not line[-1].isspace() for line in lines):
+                return self.line_end.join(map(self.__getitem__, [lines[0] if space else (lines[0],), *zip(lines[1:])]))
         if word[-1] in ".," and word[:-1].isalpha():
             return self[word[:-1] if space else (word[:-1],)] + self[(word[-1],)]
         ids = self.whole(space + word)

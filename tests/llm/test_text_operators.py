@@ -146,6 +146,14 @@ def test_word_ids_equal_whole_encoding():
         assert encoder.encode(text) == encoder.whole(text), repr(text)
 
 
+@pytest.mark.parametrize("end", ["", "\n", "\n\nlast", " more\nwords"])
+def test_word_ids_of_many_lines_without_spaces(end):
+    encoder, rng = WordIds(vocabulary_path()), random.Random(13)
+    text = "\n".join(rng.choice(WORDS) + rng.choice(["", ".", "'s", "7"]) for _ in range(5000)) + end
+    assert encoder.encode(text) == encoder.whole(text)
+    assert encoder.encode("a " + text) == encoder.whole("a " + text)
+
+
 @pytest.mark.parametrize("size", [0, 1, 7, 100, 4097])
 @pytest.mark.parametrize("kinds", [1, 3, 50257])
 def test_range_coder_round_trip(size, kinds):
