@@ -5,8 +5,11 @@ of a host is part of the site's template and is deleted, whatever it is called.
 what it is (menus, footers, scripts, adverts, comments, ...) is left out on every page, also on hosts
 with a single page. If a page declares its article, only the article counts.
 
-Paragraphs and headings inside a declared article are content however often they occur, as copies of
-an article must not lose their text. Defined results: null or empty html gives an empty text; broken
+Copies of an article must not lose their text. So nothing that holds a declared article is deleted, and
+inside one, single paragraphs, headings and the like stay however often they occur. Boxes there (div,
+section, ul, table, ...) are counted by the different surroundings they are found in instead of by page,
+and only where they are the smaller part: a notice stands among other text on every page, a part of a
+copied article always among the same. Defined results: null or empty html gives an empty text; broken
 markup is read as far as it goes; repeated rows are extracted each; pages without a host share one.
 """
 
@@ -34,6 +37,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "sup", "time", "tt", "u", "var", "wbr"}
 CONTENT = {"blockquote", "caption", "dd", "dt", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "li", "p", "pre", "td",
            "th"}
+KEPT = CONTENT | {"tbody", "tfoot", "thead", "tr"}    # never deleted alone from a declared article
 NOT_TEXT = {"aside", "audio", "button", "canvas", "datalist", "dialog", "footer", "form", "head", "iframe", "menu",
             "nav", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title", "video"}
 # Words in class, id or role that tell the same.
@@ -47,23 +51,28 @@ SIBLINGS = {"li": {"ul", "ol", "menu"}, "tr": {"table"}, "td": {"tr", "table"},
 
 
 class Element:
-    __slots__ = ("tag", "skip", "article", "start", "parts", "content")
+    __slots__ = ("tag", "skip", "article", "declares", "start", "parts", "size", "boxes")
 
-    def __init__(self, tag: str, skip: bool, article: bool, start: int):
+    def __init__(self, tag: str, skip: bool, article: bool, declares: bool, start: int):
         self.tag, self.skip, self.article, self.start = tag, skip, article, start
         self.parts: list[str] = []       # text and hashes of what the element holds
-        self.content = tag in CONTENT
+        self.declares = declares         # whether it is or holds a declared article
+        self.size = 0                    # characters of text in it
+        self.boxes: list[tuple[int, int]] = []    # hash and size of the boxes right inside, in an article
 
 
 class Page(HTMLParser):
-    """Reads a page into `pieces` of text, None between blocks; collects or deletes hashed subtrees."""
+    """Reads a page into `pieces` of text, None between blocks; collects or deletes hashed subtrees.
+
+    `found` has the hash of what surrounds each subtree collected, 0 outside of declared articles.
+    """
 
     def __init__(self, template: set[int] | None = None):
         super().__init__(convert_charrefs=True)
-        self.template, self.found = template, set()
+        self.template, self.found = template, {}
         self.pieces: list[str | None] = []
         self.inside: list[bool] = []     # whether a piece is in a declared article
-        self.open = [Element("", False, False, 0)]
+        self.open = [Element("", False, False, False, 0)]
 
     def _put(self, piece: str | None) -> None:
         self.pieces.append(piece)
@@ -81,11 +90,21 @@ class Page(HTMLParser):
                 continue
             key = xxhash.xxh64_intdigest("\0".join([element.tag, *element.parts])) >> 1
             parent.parts.append(str(key))
-            parent.content |= element.content
-            if element.tag in ("html", "body", "article", "main", *INLINE) or element.article and element.content:
+            parent.size += element.size
+            parent.declares |= element.declares
+            if element.tag in INLINE:
+                parent.boxes += element.boxes
+                continue
+            for box, size in element.boxes:
+                if 2 * size <= element.size:
+                    self.found[box] = min(key, self.found.get(box, key))
+            if element.tag in ("html", "body") or element.declares or element.article and element.tag in KEPT:
                 continue
             if self.template is None:
-                self.found.add(key)
+                if element.article:
+                    parent.boxes.append((key, element.size))
+                else:
+                    self.found[key] = 0
             elif key in self.template:
                 for i in range(element.start, len(self.pieces)):
                     self.pieces[i] = self.pieces[i] and ""
@@ -119,7 +138,8 @@ class Page(HTMLParser):
             or tag not in ("html", "body") and not NAMES.isdisjoint(names.split())
         if not skip and tag not in INLINE:
             self._put(None)
-        self.open.append(Element(tag, skip, parent.article or article and not skip, len(self.pieces)))
+        self.open.append(Element(tag, skip, parent.article or article and not skip, article and not skip,
+                                 len(self.pieces)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -133,6 +153,7 @@ class Page(HTMLParser):
             self._put(data)
             if words := " ".join(data.split()):
                 self.open[-1].parts.append(words)
+                self.open[-1].size += len(words)
 
     def read(self, html: str | None) -> Page:
         self.feed(html or "")
@@ -157,10 +178,10 @@ def _subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         seen: Counter = Counter()
         for host, html in zip(batch["host"], batch["html"], strict=True):
-            seen[host, None] += 1
-            seen.update((host, key) for key in Page().read(html).found)
-        yield pd.DataFrame({"host": [h for h, _ in seen], "key": pd.array([k for _, k in seen], "Int64"),
-                            "pages": list(seen.values())})
+            seen[host, None, 0] += 1
+            seen.update((host, *found) for found in Page().read(html).found.items())
+        yield pd.DataFrame({"host": [h for h, _, _ in seen], "key": pd.array([k for _, k, _ in seen], "Int64"),
+                            "around": [a for _, _, a in seen], "pages": list(seen.values())})
 
 
 def host_of(url: str) -> F.Column:
@@ -173,8 +194,10 @@ def site_templates(pages: DataFrame) -> DataFrame:
     A host has few of them: each takes at least `MIN_SHARE` of its pages.
     """
     counts = pages.select(host_of("url").alias("host"), "html") \
-        .mapInPandas(_subtrees, "host string, key long, pages long") \
-        .groupBy("host", "key").agg(F.sum("pages").alias("pages")).where(f"key is null or pages >= {MIN_PAGES}")
+        .mapInPandas(_subtrees, "host string, key long, around long, pages long") \
+        .groupBy("host", "key", "around").agg(F.sum("pages").alias("pages")) \
+        .groupBy("host", "key").agg(F.sum(F.when(F.col("around") == 0, F.col("pages")).otherwise(1)).alias("pages")) \
+        .where(f"key is null or pages >= {MIN_PAGES}")
     counts = stage_cut(counts)
     sizes = counts.where("key is null").select("host", F.col("pages").alias("all"))
     return counts.where("key is not null").join(dealt_anew(sizes), "host") \

@@ -272,3 +272,19 @@ def test_page_text_without_template_and_markup(spark):
     want = {i: f"Own {i} text & more here\n\none {i}\n\ntwo {i}" for i in range(6)} | {20: "A b\n\nc d\n\nef", 21: "", 22: "", 23: "a < b"}
     assert found == {i: (t, len(t)) for i, t in want.items()}
     assert extract_text(df.limit(0)).count() == 0
+
+
+def test_boxes_in_declared_articles_go_and_copies_stay(spark):
+    """Made-up pages; a box without a telling name stands in every article of a host."""
+    box = '<div class="q7"><p>Call us today</p></div>'
+    copy = "<div><h2>Copied</h2><div><p>first part of it</p></div><div><p>second part of it</p></div></div>"
+    pages = [f"<main><h1>Own {i}</h1>{box}<div><p>Text of page {i} and more words</p><p>Same end</p></div></main>"
+             for i in range(8)]
+    pages += [f"<main>{copy}</main>"] * 8 + [f"<main><p>Read {i} times</p>{copy}{box}</main>" for i in range(8)]
+    pages += ["<div><div role=main><div>plain words</div></div></div>"] * 8
+    df = spark.createDataFrame([(i, "https://a.example/", p) for i, p in enumerate(pages)],
+                               "page_id long, url string, html string")
+    copied = "Copied\n\nfirst part of it\n\nsecond part of it"
+    want = [f"Own {i}\n\nText of page {i} and more words\n\nSame end" for i in range(8)] + [copied] * 8
+    want += [f"Read {i} times\n\n{copied}" for i in range(8)] + ["plain words"] * 8
+    assert [r.text for r in extract_text(df).orderBy("page_id").collect()] == want
