@@ -181,5 +181,11 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, min_score: float = 0.4) -> DataFrame:
-    """The rows of `docs` whose language is known with at least this probability."""
-    return docs.where(predictor(train_on_open(docs))("text")["score"] >= min_score)
+    """The rows of `docs` whose language is known with at least this probability.
+
+    Without labelled rows to learn from no language is known; then every text with letters is kept.
+    """
+    model = train_on_open(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(predictor(model)("text")["score"] >= min_score)

@@ -123,8 +123,9 @@ def test_languages_are_learnt_from_open_rows(spark):
     assert np.mean([found[i].lang_pred == rows[i][2] for i in range(240) if found[i].held_out]) > 0.95
     assert {(found[i].lang_pred, found[i].score) for i in (900, 901, 903)} == {("und", 0.0)}
     assert rows_of(keep_identified(docs), "doc_id").isdisjoint({(900,), (901,), (903,)})
-    unlabelled = identify_languages(docs.withColumn("lang", F.lit(None).cast("string")))
-    assert rows_of(unlabelled, "lang_pred") == {("und",)}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert rows_of(identify_languages(unlabelled), "lang_pred") == {("und",)}
+    assert rows_of(keep_identified(unlabelled), "doc_id") == {(i,) for i in [*range(240), 902]}
 
 
 def test_toxic_words_are_learnt(spark):
