@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dwellspark.llm import bpe_codec
+from dwellspark.llm.conversation_trie import prefix_trie, turn_sequences, with_shared_start
 from dwellspark.llm.decontaminate import contaminated
 from dwellspark.llm.html_text import extract_text
 from dwellspark.llm.language_id import identify_languages
+from dwellspark.llm.lexical_search import search
 from dwellspark.llm.line_dedup import remove_repeated_lines
 from dwellspark.llm.lz_fingerprint import compare_edited
 from dwellspark.llm.packing import pack_documents
@@ -69,3 +73,22 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(read_table(spark, folder, "pages"))
+
+
+def encoded_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of every document's ids and of the text that they decode to."""
+    vocabulary = bpe_codec.vocabulary_path()
+    return read_table(spark, folder, "documents").select("doc_id", bpe_codec.encode("text", vocabulary).alias("ids")) \
+        .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                F.sha2(bpe_codec.decode("ids", vocabulary), 256).alias("decoded_sha256"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of what conversations share from their start on."""
+    return prefix_trie(with_shared_start(turn_sequences(read_table(spark, folder, "conversations"))))
