@@ -3,7 +3,8 @@
 Each word starts as single characters. Which neighbours to join next is read from a segment tree over
 the ranks of all adjacent pairs: its root names the leftmost pair of the lowest rank. Joining a pair
 changes three leaves at most, each in logarithmic time, so that a word of a million characters stays
-feasible. The work ends when the root holds no pair.
+feasible. The work ends when the root holds no pair. Most words are short; the trees of all new ones of
+a batch of texts are rows of one array and take their steps together.
 
 `encode` and `decode` are column functions. Both give the results of the tokenizers library for the
 same vocabulary file, which also supplies the rules that clean and split a text into words.
@@ -16,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from itertools import chain
 from unicodedata import normalize
 
 import numpy as np
@@ -27,8 +29,9 @@ from pyspark.sql import functions as F
 from dwellspark.llm.common import worker_value
 
 VOCABULARY = "word_bpe_49k.json"
-KEPT_WORDS = 500_000     # words whose ids a Python worker keeps; others are encoded each time
-KEPT_LENGTH = 50         # longer ones hardly come again
+KEPT_PARTS = 500_000     # parts of texts whose ids a Python worker keeps; others are encoded for each batch
+BATCH = 1000             # texts encoded together
+SHORT = 64               # words up to this length are encoded together
 NO_PAIR = 1 << 62
 
 
@@ -86,13 +89,55 @@ def merge_pairs(ids: list[int], merges: dict[tuple[int, int], tuple[int, int]])
     return [i for i in ids if i >= 0]
 
 
-class WordCodec(dict):
-    """Ids, as little-endian 32-bit bytes, of the parts of a text between spaces; filled on demand."""
+def merge_short(words: np.ndarray, keys: np.ndarray, joined: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """`merge_pairs` for many words at once, each a row of ids filled up with -1 to a power of two.
+
+    `keys` are the pairs (first id << 32 | second id) in ascending order, `ranks` their ranks; `joined`
+    has the joined id of each rank. Joined rows keep -1 where ids are gone.
+    """
+    count, leaves = words.shape
+    none = np.int64(len(ranks) * leaves)
+    ids = np.hstack((words, np.full((count, 1), -1))).astype(np.int64)       # the last column is the end
+    after = np.tile(np.arange(1, leaves + 2), (count, 1))
+    after[:, -1] = leaves
+    before = np.tile(np.arange(-1, leaves), (count, 1))
+    before[:, 0] = leaves
+
+    def rank(left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
+        pair = left << 32 | right & 0xFFFFFFFF
+        place = np.minimum(np.searchsorted(keys, pair), len(keys) - 1)
+        return np.where((keys[place] == pair) & (left >= 0), ranks[place] * leaves + at, none)
+
+    tree = np.full((count, 2 * leaves), none)
+    tree[:, leaves:] = rank(ids[:, :-1], ids[:, 1:], np.arange(leaves))
+    level = leaves // 2
+    while level:
+        tree[:, level:2 * level] = np.minimum(tree[:, 2 * level:4 * level:2], tree[:, 2 * level + 1:4 * level:2])
+        level //= 2
+    row = np.arange(count)
+    while len(row := row[tree[row, 1] < none]):
+        order, at = np.divmod(tree[row, 1], leaves)
+        gone = after[row, at]
+        right, left = after[row, gone], before[row, at]
+        ids[row, at], ids[row, gone] = joined[order], -1
+        after[row, at], before[row, right] = right, at
+        tree[row, leaves + gone] = none
+        tree[row, leaves + at] = rank(ids[row, at], ids[row, right], at)
+        inner = left < leaves
+        tree[row[inner], leaves + left[inner]] = rank(ids[row, left], ids[row, at], left)[inner]
+        rows, node = np.concatenate((row, row, row[inner])), np.concatenate((gone, at, left[inner])) + leaves
+        while node[0] > 1:
+            node = node >> 1
+            tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+    return ids[:, :-1]
+
+
+class WordCodec:
+    """A vocabulary with the ids of the parts of texts between spaces, as little-endian 32-bit bytes."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.splitter = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             rules = json.load(file)
@@ -100,6 +145,9 @@ class WordCodec(dict):
         self.ids, self.word_end = model["vocab"], model["end_of_word_suffix"]
         self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b])
                        for rank, (a, b) in enumerate(model["merges"])}
+        keys = np.array([a << 32 | b for a, b in self.merges])
+        self.ranks = np.argsort(keys)
+        self.keys, self.joined = keys[self.ranks], np.array([i for _, i in self.merges.values()])
         self.marks = {token["content"]: token["id"] for token in rules["added_tokens"]}
         self.mark = re.compile("(" + "|".join(map(re.escape, self.marks)) + ")")
         # Printable bytes stand for themselves, the others for the characters from 256 on.
@@ -107,37 +155,54 @@ class WordCodec(dict):
         self.signs = dict(zip(sorted({*range(256)} - shown), range(256, 512)))
         names = {i: token for token, i in (self.ids | self.marks).items()}
         self.names = pa.array([names.get(i) for i in range(max(names) + 1)], pa.string())
-
-    def word(self, word: str) -> list[int]:
-        """Ids of one word, already cleaned, split off and written in the vocabulary's signs for bytes."""
-        return merge_pairs([self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + self.word_end]], self.merges)
-
-    def __missing__(self, part: str) -> bytes:
-        clean = normalize("NFC", part).replace("Σ", "σ").lower()
-        if clean.isalpha():                     # letters alone are one word
-            if clean != part:
-                ids = self[clean]
-            else:
-                ids = np.array(self.word(part.encode().decode("latin-1").translate(self.signs)), "<i4").tobytes()
-        elif part[-1:] in (".", ",") and clean[:-1].isalpha():      # letters never share a word with these
-            ids = self[clean[:-1]] + self[part[-1]]
-        else:
-            clean = self.splitter.normalizer.normalize_str(part)
-            words = self.splitter.pre_tokenizer.pre_tokenize_str(clean) if clean else []
-            ids = np.array([i for word, _ in words for i in self.word(word)], "<i4").tobytes()
-        if len(self) < KEPT_WORDS and len(part) <= KEPT_LENGTH:
-            self[part] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a text, four bytes each; nothing for null."""
-        if not text:
-            return b""
-        # White space always parts words, and special tokens stand for themselves wherever they occur.
-        if not self.mark.search(text):
-            return b"".join(map(self.__getitem__, text.split(" ")))
-        return b"".join(np.array([self.marks[part]], "<i4").tobytes() if part in self.marks else
-                        b"".join(map(self.__getitem__, part.split(" "))) for part in self.mark.split(text))
+        self.parts: dict[str, bytes] = {}
+
+    def words(self, part: str) -> list[str]:
+        """The words of a part, cleaned and written in the vocabulary's signs for bytes."""
+        clean = part.lower() if part.isascii() else normalize("NFC", part).replace("Σ", "σ").lower()
+        letters = clean[:-1] if clean[-1:] in (".", ",") else clean       # letters never share a word with these
+        if letters.isalpha():
+            end = [] if letters is clean else [clean[-1]]
+            return [letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.signs), *end]
+        if len(split := self.mark.split(part)) > 1:        # special tokens stand for themselves anywhere
+            return [word for piece in split for word in ([piece] if piece in self.marks else self.words(piece))]
+        clean = self.splitter.normalizer.normalize_str(part)
+        return [word for word, _ in self.splitter.pre_tokenizer.pre_tokenize_str(clean)] if clean else []
+
+    def merged(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of each word."""
+        found = {mark: np.array([i], "<i4").tobytes() for mark, i in self.marks.items()}
+        sizes: dict[int, list[str]] = {}
+        for word in words - found.keys():
+            sizes.setdefault(1 << (len(word) - 1).bit_length(), []).append(word)
+        for size, group in sizes.items():
+            rows = ([*map(self.ids.__getitem__, word[:-1]), self.ids[word[-1] + self.word_end]] for word in group)
+            if size > SHORT:
+                found |= {word: np.array(merge_pairs(row, self.merges), "<i4").tobytes()
+                          for word, row in zip(group, rows)}
+                continue
+            lengths = np.fromiter(map(len, group), np.int64, len(group))
+            ids = np.full((len(group), size), -1)
+            ids[np.arange(size) < lengths[:, None]] = np.fromiter(chain.from_iterable(rows), np.int64, lengths.sum())
+            if size > 1:
+                ids = merge_short(ids, self.keys, self.joined, self.ranks)
+            ends = (4 * np.cumsum((ids >= 0).sum(axis=1))).tolist()
+            flat = ids[ids >= 0].astype("<i4").tobytes()
+            found |= {word: flat[start:end] for word, start, end in zip(group, [0, *ends], ends)}
+        return found
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text, four bytes each; nothing for null."""
+        # White space always parts words.
+        new = set().union(*(text.split(" ") for text in texts if text)) - self.parts.keys()
+        words = {part: self.words(part) for part in new}
+        ids = self.merged({word for own in words.values() for word in own})
+        self.parts |= {part: b"".join(map(ids.__getitem__, own)) for part, own in words.items()}
+        found = [b"".join(map(self.parts.__getitem__, text.split(" "))) if text else b"" for text in texts]
+        if len(self.parts) > KEPT_PARTS:
+            for part in new:
+                del self.parts[part]
+        return found
 
 
 def codec(path: str) -> WordCodec:
@@ -149,7 +214,8 @@ def encode(text: Column | str, vocabulary: str) -> Column:
     """Token ids of a text column, as array<int>."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        found = list(map(codec(vocabulary).encode, texts.to_pylist()))
+        found = [ids for at in range(0, len(texts), BATCH)
+                 for ids in codec(vocabulary).encode(texts[at:at + BATCH].to_pylist())]
         ends = np.cumsum([0, *map(len, found)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
 
