@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain
 from unicodedata import normalize
 
 import numpy as np
@@ -142,8 +141,8 @@ class WordCodec:
         with open(path, encoding="utf-8") as file:
             rules = json.load(file)
         model = rules["model"]
-        self.ids, self.word_end = model["vocab"], model["end_of_word_suffix"]
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b])
+        ids, word_end = model["vocab"], model["end_of_word_suffix"]
+        self.merges = {(ids[a], ids[b]): (rank, ids[a + b])
                        for rank, (a, b) in enumerate(model["merges"])}
         keys = np.array([a << 32 | b for a, b in self.merges])
         self.ranks = np.argsort(keys)
@@ -153,7 +152,10 @@ class WordCodec:
         # Printable bytes stand for themselves, the others for the characters from 256 on.
         shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
         self.signs = dict(zip(sorted({*range(256)} - shown), range(256, 512)))
-        names = {i: token for token, i in (self.ids | self.marks).items()}
+        # Ids of single signs, within a word and at its end.
+        self.within = np.array([ids.get(chr(sign), -1) for sign in range(512)])
+        self.at_end = np.array([ids.get(chr(sign) + word_end, -1) for sign in range(512)])
+        names = {i: token for token, i in (ids | self.marks).items()}
         self.names = pa.array([names.get(i) for i in range(max(names) + 1)], pa.string())
         self.parts: dict[str, bytes] = {}
 
@@ -176,29 +178,35 @@ class WordCodec:
         for word in words - found.keys():
             sizes.setdefault(1 << (len(word) - 1).bit_length(), []).append(word)
         for size, group in sizes.items():
-            rows = ([*map(self.ids.__getitem__, word[:-1]), self.ids[word[-1] + self.word_end]] for word in group)
+            lengths = np.fromiter(map(len, group), np.int64, len(group))
+            signs = np.frombuffer("".join(group).encode("utf-32-le"), "<u4")
+            ids = self.within[signs]
+            last = np.cumsum(lengths) - 1
+            ids[last] = self.at_end[signs[last]]
             if size > SHORT:
-                found |= {word: np.array(merge_pairs(row, self.merges), "<i4").tobytes()
-                          for word, row in zip(group, rows)}
+                found |= {word: np.array(merge_pairs(row.tolist(), self.merges), "<i4").tobytes()
+                          for word, row in zip(group, np.split(ids, last[:-1] + 1))}
                 continue
-            lengths = np.fromiter(map(len, group), np.int64, len(group))
-            ids = np.full((len(group), size), -1)
-            ids[np.arange(size) < lengths[:, None]] = np.fromiter(chain.from_iterable(rows), np.int64, lengths.sum())
+            rows = np.full((len(group), size), -1)
+            rows[np.arange(size) < lengths[:, None]] = ids
             if size > 1:
-                ids = merge_short(ids, self.keys, self.joined, self.ranks)
-            ends = (4 * np.cumsum((ids >= 0).sum(axis=1))).tolist()
-            flat = ids[ids >= 0].astype("<i4").tobytes()
+                rows = merge_short(rows, self.keys, self.joined, self.ranks)
+            ends = (4 * np.cumsum((rows >= 0).sum(axis=1))).tolist()
+            flat = rows[rows >= 0].astype("<i4").tobytes()
             found |= {word: flat[start:end] for word, start, end in zip(group, [0, *ends], ends)}
         return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, four bytes each; nothing for null."""
+        # Case is lost anyway; beyond these characters it must go after composition, part by part.
+        texts = [text.lower() if text and (text.isascii() or max(text) < "\u0300") else text or "" for text in texts]
         # White space always parts words.
-        new = set().union(*(text.split(" ") for text in texts if text)) - self.parts.keys()
+        new = set().union(*(text.split(" ") for text in texts)) - self.parts.keys()
         words = {part: self.words(part) for part in new}
         ids = self.merged({word for own in words.values() for word in own})
-        self.parts |= {part: b"".join(map(ids.__getitem__, own)) for part, own in words.items()}
-        found = [b"".join(map(self.parts.__getitem__, text.split(" "))) if text else b"" for text in texts]
+        self.parts |= {part: ids[own[0]] if len(own) == 1 else b"".join(map(ids.__getitem__, own))
+                       for part, own in words.items()}
+        found = [b"".join(map(self.parts.__getitem__, text.split(" "))) for text in texts]
         if len(self.parts) > KEPT_PARTS:
             for part in new:
                 del self.parts[part]
