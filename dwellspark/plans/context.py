@@ -63,6 +63,12 @@ class DwellPlan:
         other.mapped = self.mapped
         return other
 
+    def for_days(self, run_days: DataFrame) -> "DwellPlan":
+        """A plan over the same tables for some of the run-days; other days are neither parsed nor unzipped."""
+        other = DwellPlan(self.spark, self.tables, self._given_samples, self.latest_end, self.zero_fill)
+        other.run_days, other._rules = run_days, self._rules
+        return other
+
     def finish(self, result: DataFrame) -> DataFrame:
         """Materialise a result with a reliable checkpoint and release the persisted stages."""
         checkpoint_root(self.spark)

@@ -6,6 +6,8 @@ returns a DataFrame; those built on the frame pipeline return a materialised res
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from dwellspark.functions.timecols import epoch_seconds, to_timestamp_ntz
 from dwellspark.operators import episodes as ep
 from dwellspark.operators import frames
 from dwellspark.operators import samples as samples_ops
+from dwellspark.operators.sweeps import overlap_seconds
 from dwellspark.plans.context import DwellPlan
 from dwellspark.sources import archives, day_sources, metadata, tag_files
 from dwellspark.sources.tables import read_table
@@ -148,18 +151,13 @@ def active_rules(spark: SparkSession, folder: str, set_id: str = config.DEFAULT_
 def rule_overlap(spark: SparkSession, folder: str, set_id: str = config.DEFAULT_SET_ID) -> DataFrame:
     """Per run, seconds in which two rules of one category hold at once, to review overlapping ids."""
     plan = _plan(spark, folder)
-    keys = ["run_id", "day", "rule_id"]
-    held = ep.merge_intervals(plan.flagged_intervals(plan.rules(set_id)).select(*keys, "s", "e"), keys)
-    # Rules that hold in one second are few, so their pairs are formed within the second.
-    together = (held.select("run_id", category_of("rule_id").alias("category"), "rule_id",
-                            F.explode(F.sequence("s", "e")).alias("t"))
-                .groupBy("run_id", "category", "t").agg(F.collect_set("rule_id").alias("rules"))
-                .where(F.size("rules") > 1))
-    pairs = (together.select("run_id", "category", "t", "rules", F.explode("rules").alias("rule_a"))
-             .select("run_id", "category", "rule_a", F.explode("rules").alias("rule_b"))
-             .where(F.col("rule_a") < F.col("rule_b")))
-    return plan.finish(pairs.groupBy("run_id", "category", "rule_a", "rule_b").agg(F.count("*").alias("seconds"))
-                       .select("run_id", "category", "rule_a", "rule_b", "seconds"))
+    rule_list = plan.rules(set_id)
+    category = {r.rule_id: r.category for r in rule_list}
+    pairs = [(a, b) for a, b in combinations(sorted(category), 2) if category[a] == category[b]]
+    if not pairs:
+        return spark.createDataFrame([], "run_id bigint, category string, rule_a string, rule_b string, seconds bigint")
+    return plan.finish(overlap_seconds(plan.flagged_intervals(rule_list), pairs)
+                       .select("run_id", category_of("rule_a").alias("category"), "rule_a", "rule_b", "seconds"))
 
 
 def _hunting(spark: SparkSession, folder: str, set_id: str):
