@@ -45,16 +45,28 @@ NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "
          "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu",
          "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "respond",
          "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+# Words that, before one of these in a name, say that it tells of something else: has-sidebar, category-social.
+OTHER = {"archive", "cat", "category", "has", "hide", "is", "no", "non", "not", "page", "post", "tag", "topic", "with", "without"}
 # Elements that end an open one of their kind, and what they must stay within.
 SIBLINGS = {"li": {"ul", "ol", "menu"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"},
             "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}}
 
 
+def telling(names: str) -> bool:
+    """Whether one of the names in a class, id or role attribute tells that an element is not main text."""
+    for name in names.lower().replace("_", "-").split():
+        words = name.split("-")
+        if not NAMES.isdisjoint(words) and (len(words) == 1 or OTHER.isdisjoint(words)):
+            return True
+    return False
+
+
 class Element:
-    __slots__ = ("tag", "skip", "article", "declares", "start", "parts", "size", "boxes")
+    __slots__ = ("tag", "skip", "hidden", "article", "declares", "start", "parts", "size", "boxes")
 
-    def __init__(self, tag: str, skip: bool, article: bool, declares: bool, start: int):
+    def __init__(self, tag: str, skip: bool, article: bool, declares: bool, start: int, hidden: bool = False):
         self.tag, self.skip, self.article, self.start = tag, skip, article, start
+        self.hidden = hidden             # skipped for what it is, not for its name
         self.parts: list[str] = []       # text and hashes of what the element holds
         self.declares = declares         # whether it is or holds a declared article
         self.size = 0                    # characters of text in it
@@ -73,6 +85,7 @@ class Page(HTMLParser):
         self.pieces: list[str | None] = []
         self.inside: list[bool] = []     # whether a piece is in a declared article
         self.open = [Element("", False, False, False, 0)]
+        self.tags: Counter = Counter()   # open elements by tag
 
     def _put(self, piece: str | None) -> None:
         self.pieces.append(piece)
@@ -81,8 +94,10 @@ class Page(HTMLParser):
     def _close(self, depth: int) -> None:
         while len(self.open) > depth:
             element = self.open.pop()
+            self.tags[element.tag] -= 1
             parent = self.open[-1]
             if element.skip:
+                parent.declares |= element.declares
                 continue
             if element.tag not in INLINE:
                 self._put(None)
@@ -111,6 +126,8 @@ class Page(HTMLParser):
 
     def _depth_of(self, tags: set[str], within: set[str] = frozenset()) -> int:
         """Place of the innermost open element with one of these tags, 0 if there is none."""
+        if not any(self.tags[tag] for tag in tags):
+            return 0
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in tags:
                 return depth
@@ -133,13 +150,18 @@ class Page(HTMLParser):
             return
         given = dict(attrs)
         article = tag in ("article", "main") or given.get("role") in ("article", "main")
-        names = " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower().replace("_", " ").replace("-", " ")
-        skip = parent.skip or tag in NOT_TEXT or "hidden" in given or tag == "header" and not parent.article \
-            or tag not in ("html", "body") and not NAMES.isdisjoint(names.split())
+        # An article's own name counts if it says nothing else; in an article, ids are places to link to.
+        names = " ".join(given.get(k) or "" for k in (("class", "role") if parent.article else ("class", "id", "role")))
+        named = not NAMES.isdisjoint(names.lower().split()) if article else telling(names)
+        hidden = parent.hidden or tag in NOT_TEXT or "hidden" in given or tag == "header" and not parent.article
+        # What a box is called does not hide the page's main part inside it.
+        main = tag == "main" or given.get("role") == "main"
+        skip = hidden or not main and (parent.skip or named and tag not in ("html", "body"))
         if not skip and tag not in INLINE:
             self._put(None)
         self.open.append(Element(tag, skip, parent.article or article and not skip, article and not skip,
-                                 len(self.pieces)))
+                                 len(self.pieces), hidden))
+        self.tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from dwellspark.llm.components import connected_components
 from dwellspark.llm.decontaminate import contaminated
-from dwellspark.llm.html_text import extract_text
+from dwellspark.llm.html_text import Page, extract_text
 from dwellspark.llm.language_id import identify_languages, keep_identified
 from dwellspark.llm.line_dedup import remove_repeated_lines
 from dwellspark.llm.lz_fingerprint import compare_edited, fingerprint, text_of
@@ -289,3 +289,18 @@ def test_boxes_in_declared_articles_go_and_copies_stay(spark):
     want = [f"Own {i}\n\nText of page {i} and more words\n\nSame end" for i in range(8)] + [copied] * 8
     want += [f"Read {i} times\n\n{copied}" for i in range(8)] + ["plain words"] * 8
     assert [r.text for r in extract_text(df).orderBy("page_id").collect()] == want
+
+
+@pytest.mark.parametrize("html", [
+    '<main class="col has-sidebar"><p>Body text</p></main>',
+    '<article class="post category-social"><p>Body text</p></article>',
+    '<div class="no-sidebar"><article><p>Body text</p></article></div>',
+    '<article><section id="search"><p>Body text</p></section></article>',
+    '<div class="widget"><main><p>Body text</p></main></div><div class="site-footer">Imprint</div>',
+    '<main><p>Body text</p><div class="cookie-banner">OK?</div><div id="comments"><article class="comment">Nice</article></div></main>'])
+def test_names_that_mention_a_menu_keep_their_article(html):
+    assert Page(set()).read(html).text() == "Body text"
+
+
+def test_many_unclosed_elements():
+    assert Page(set()).read("<div>a" * 50_000).text() == "\n\n".join("a" * 50_000)
