@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 def nearest_in_time(left: DataFrame, right: DataFrame, keys: list[str], time: str, value: str, reach: int) -> DataFrame:
     """`left` with `value` of the nearest row of `right` (same keys, at most `reach` away), or NULL.
 
-    `time` holds whole numbers. On a tie the earlier row counts; of rows of `right` that share keys and
-    time, the one with the greatest value. Values of `right` are not NULL; rows with a NULL key or time
-    find nothing.
+    `time` holds whole numbers. On a tie the earlier row counts. `right` has one row at most for the same
+    keys and time, none of them NULL; rows of `left` with a NULL key or time find nothing.
 
     Both tables are put in one order and filled from either side, so that no pairs are formed. Time is
     cut into spans, and rows of `right` near a cut go to both sides of it: one busy key is spread over

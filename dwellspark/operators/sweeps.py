@@ -39,7 +39,9 @@ def _unflagged(rule: Rule, steps: int, per_unit: int) -> Column:
     """How many of the thresholds k / per_unit, in order of rising sensitivity, leave a row unflagged."""
     cold = rule.spec.test == "cold"
     reading = F.col("cw_cv") if rule.spec.test == "cw" else (F.least if cold else F.greatest)("temp1", "temp2")
-    reading = F.greatest(F.lit(-1.0), F.least(reading, F.lit(steps / per_unit + 1.0)))
+    beyond = steps / per_unit + 1.0
+    reading = F.when(reading.isNull(), F.lit(beyond if cold else -1.0)) \
+        .otherwise(F.greatest(F.lit(-1.0), F.least(reading, F.lit(beyond))))        # a missing one flags nothing
     base = F.floor(reading * per_unit)
     # Thresholds at most the reading (cold), or below it: all before `base`, and perhaps the next two.
     near = [(base + n) / per_unit for n in (0, 1)]

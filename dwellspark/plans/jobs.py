@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dwellspark import config
 from dwellspark.functions.text import category_of
 from dwellspark.operators import episodes as ep
+from dwellspark.plans import nightly
 from dwellspark.plans.context import DwellPlan
 from dwellspark.session import checkpoint_root, work_dir
 from dwellspark.sinks import stored
@@ -115,9 +116,18 @@ def summarize(plan: DwellPlan, rule_list: list[rs.Rule]) -> tuple[DataFrame, Dat
 
 def run_dwell_job(spark: SparkSession, folder: str, targets: DwellTargets,
                   set_id: str = config.DEFAULT_SET_ID, hook: stored.Hook | None = None,
-                  first_only: bool = False, plan: DwellPlan | None = None) -> DataFrame:
-    """Compute episodes and summary, append what the targets lack; returns the new summary."""
-    episodes, summary = dwell_report_rows(spark, folder, set_id, plan)
+                  first_only: bool = False, plan: DwellPlan | None = None,
+                  days: stored.StoredTable | None = None) -> DataFrame:
+    """Compute episodes and summary, append what the targets lack; returns the new summary.
+
+    With `days`, a table of `nightly.DAY_SCHEMA`, only run-days are computed that it lacks.
+    """
+    if days is None:
+        episodes, summary = dwell_report_rows(spark, folder, set_id, plan)
+    else:
+        plan = plan or _plan(spark, folder)
+        episodes = stored_episodes(nightly.episodes_of(nightly.update_days(plan, days, set_id)))
+        summary = ep.dwell_summary(episodes, plan.runs_meta)
     stored.append_new(targets.episodes, episodes, hook=hook, name="episodes", first_only=first_only)
     summary = summary.checkpoint(eager=True)
     stored.append_new(targets.summary, summary, hook=hook, name="summary")
@@ -180,19 +190,21 @@ def rerun_after_stop(spark: SparkSession, folder: str, set_id: str = config.DEFA
     """Recovery drill: stop the flagship at `stop_at`, rerun it, return the episode table.
 
     Stop points are '<table>_staged' (batch written, not committed) and '<table>_committed'
-    for table 'episodes' or 'summary'. The tables end as after one uninterrupted run.
+    for table 'episodes' or 'summary'. The tables end as after one uninterrupted run. The second run
+    takes all days that the first one finished from where that kept them.
     """
     targets = DwellTargets.seeded(spark, folder)
+    days = stored.StoredTable(spark, work_dir(spark, "days"), nightly.DAY_SCHEMA)
 
     def stop(stage: str) -> None:
         if stage == stop_at:
             raise StopRequested(stage)
 
     try:
-        run_dwell_job(spark, folder, targets, set_id, hook=stop)
+        run_dwell_job(spark, folder, targets, set_id, hook=stop, days=days)
     except StopRequested:
         pass
-    run_dwell_job(spark, folder, targets, set_id)
+    run_dwell_job(spark, folder, targets, set_id, days=days)
     return targets.episodes.read()
 
 

@@ -15,6 +15,7 @@ import re
 import zipfile
 from collections import defaultdict
 from datetime import date, datetime, timedelta
+from functools import cache
 
 import pyarrow.parquet as pq
 
@@ -140,7 +141,8 @@ def typed(sig, raw):
     return None if math.isnan(v) else v
 
 
-def frames(folder):
+@cache
+def frames(folder, zero_fill=True):
     """{(run_id, day): (list of seconds, {signal: list of values}, sorted signals)}."""
     smap = signal_map(folder)
     dedup = {}
@@ -175,14 +177,15 @@ def frames(folder):
                     values[sig] = [None] * len(seconds)
                     continue
                 samples = sorted(by_signal[sig].items())
-                col, j, cur = [], 0, ("0" if sig in TEXT else 0.0)
+                zero = None if not zero_fill else "0" if sig in TEXT else 0.0
+                col, j, cur = [], 0, zero
                 first = True
                 for t in seconds:
                     while j < len(samples) and samples[j][0] <= t:
                         cur = typed(sig, samples[j][1])
                         first = False
                         j += 1
-                    col.append(cur if not first else ("0" if sig in TEXT else 0.0))
+                    col.append(cur if not first else zero)
                 values[sig] = col
             out[(run["run_id"], day)] = (seconds, values, sorted(by_signal))
     return out
@@ -243,68 +246,73 @@ def hunting_hits(ts, vs, window, dpl2):
     return hits
 
 
-def flags(folder, set_id, gated=True):
+def flagged(rid, p, seconds, v, signals):
+    """The flagged times of one frame (any ascending times) under one rule."""
+    cat = rid.split("-")[0]
+    need = {"TD": ("temp1", "temp2"), "TI": ("temp1", "temp2"), "CWO": ("cw_cv",),
+            "LLU": ("level_l", "level_ll"), "PLH": ("dp_level",)}[cat.split("_")[1]]
+    if not all(s in signals for s in need):
+        return set()
+    got = set()
+    phase_rows = []
+    for i, t in enumerate(seconds):
+        ph = phase_of(cat, p, v["amp_sum"][i], v["current"][i])
+        if cat.endswith("PLH"):
+            if ph:
+                phase_rows.append(i)
+            continue
+        valve_ok = v["valve"][i] is not None and v["valve"][i] == p.get("pv")
+        if cat in ("E_LLU",):
+            valve_ok = True
+        if cat.endswith("TD"):
+            test = _lt(v["temp1"][i], _num(p, "tz1")) or _lt(v["temp2"][i], _num(p, "tz2"))
+        elif cat.endswith("TI"):
+            test = _gt(v["temp1"][i], _num(p, "tz1")) or _gt(v["temp2"][i], _num(p, "tz2"))
+        elif cat.endswith("CWO"):
+            test = _gt(v["cw_cv"][i], _num(p, "cw"))
+        else:
+            test = _level(v["level_l"][i], p.get("lv1")) or _level(v["level_ll"][i], p.get("lv2"))
+        if ph and valve_ok and test:
+            got.add(t)
+    if cat.endswith("PLH") and phase_rows:
+        cps, prev, first = [], None, True
+        for i in phase_rows:
+            val = v["dp_level"][i]
+            if first or prev is None or val is None or val != prev:
+                cps.append((seconds[i], val))
+            prev, first = val, False
+        hits = hunting_hits([c[0] for c in cps], [c[1] for c in cps],
+                            _num(p, "dpl1") * 60, _num(p, "dpl2"))
+        phase_set = {seconds[i] for i in phase_rows}
+        sections, cur = [], None
+        for h in hits:
+            if cur and h - cur[1] <= 100:
+                cur[1] = h
+            else:
+                cur = [h, h]
+                sections.append(cur)
+        for a, b in sections:
+            got |= {t for t in phase_set if a <= t <= b}
+    return got
+
+
+def flags(folder, set_id, gated=True, rules=None):
     """{(run_id, day, rule_id): set of flagged seconds}."""
-    rules = rules_of(folder, set_id)
+    rules = rules_of(folder, set_id) if rules is None else rules
     out = {}
     for (run_id, day), (seconds, v, signals) in frames(folder).items():
         if gated and not all(s in signals for s in ("amp_sum", "valve", "current")):
             continue
         for rid, p in rules.items():
-            cat = rid.split("-")[0]
-            need = {"TD": ("temp1", "temp2"), "TI": ("temp1", "temp2"), "CWO": ("cw_cv",),
-                    "LLU": ("level_l", "level_ll"), "PLH": ("dp_level",)}[cat.split("_")[1]]
-            if not all(s in signals for s in need):
-                continue
-            got = set()
-            phase_rows = []
-            for i, t in enumerate(seconds):
-                ph = phase_of(cat, p, v["amp_sum"][i], v["current"][i])
-                if cat.endswith("PLH"):
-                    if ph:
-                        phase_rows.append(i)
-                    continue
-                valve_ok = v["valve"][i] is not None and v["valve"][i] == p.get("pv")
-                if cat in ("E_LLU",):
-                    valve_ok = True
-                if cat.endswith("TD"):
-                    test = _lt(v["temp1"][i], _num(p, "tz1")) or _lt(v["temp2"][i], _num(p, "tz2"))
-                elif cat.endswith("TI"):
-                    test = _gt(v["temp1"][i], _num(p, "tz1")) or _gt(v["temp2"][i], _num(p, "tz2"))
-                elif cat.endswith("CWO"):
-                    test = _gt(v["cw_cv"][i], _num(p, "cw"))
-                else:
-                    test = _level(v["level_l"][i], p.get("lv1")) or _level(v["level_ll"][i], p.get("lv2"))
-                if ph and valve_ok and test:
-                    got.add(t)
-            if cat.endswith("PLH") and phase_rows:
-                cps, prev, first = [], None, True
-                for i in phase_rows:
-                    val = v["dp_level"][i]
-                    if first or prev is None or val is None or val != prev:
-                        cps.append((seconds[i], val))
-                    prev, first = val, False
-                hits = hunting_hits([c[0] for c in cps], [c[1] for c in cps],
-                                    _num(p, "dpl1") * 60, _num(p, "dpl2"))
-                phase_set = {seconds[i] for i in phase_rows}
-                sections, cur = [], None
-                for h in hits:
-                    if cur and h - cur[1] <= 100:
-                        cur[1] = h
-                    else:
-                        cur = [h, h]
-                        sections.append(cur)
-                for a, b in sections:
-                    got |= {t for t in range(a, b + 1) if t in phase_set}
-            if got:
+            if got := flagged(rid, p, seconds, v, signals):
                 out[(run_id, day, rid)] = got
     return out
 
 
-def episodes(folder, set_id, gated=True):
+def episodes(folder, set_id, gated=True, rules=None):
     """Sorted (run_id, day, rule_id, start_s, end_s) tuples."""
     out = []
-    for (run_id, day, rid), got in flags(folder, set_id, gated).items():
+    for (run_id, day, rid), got in flags(folder, set_id, gated, rules).items():
         ts = sorted(got)
         start = prev = ts[0]
         for t in ts[1:]:
