@@ -111,7 +111,11 @@ def test_stream_reads_tables_stored_as_folders(spark, sf0001):
     first = run_day_stream(spark, folder, close_through=date.fromordinal(last.toordinal() - 1))
     assert sorted(tuple(r) for r in first.episodes().collect()) == [r for r in batch if r[1] < last]
     assert first.late_lines().count() == 0
+    assert {f[-10:] for f in first.open_folders("lines", None)} == {last.isoformat()}    # closed days are not read again
     rest = run_day_stream(spark, folder, root=first.root)
+    assert rest.open_folders("lines", None) == rest.open_folders("archives", None) == []
+    whole = {(r.run_id, r.rule_id): r.duration for r in jobs.dwell_report(spark, folder).collect()}
+    assert {(r.run_id, r.rule_id): r.duration for r in rest.summary().collect()} == whole
     assert sorted(tuple(r) for r in rest.episodes().collect()) == batch
 
 
