@@ -69,6 +69,13 @@ class DwellPlan:
         other.run_days, other._rules = run_days, self._rules
         return other
 
+    def with_runs(self, runs: DataFrame) -> "DwellPlan":
+        """A plan over this one's frames for some of its runs (run_id); this plan keeps what both persist."""
+        other = DwellPlan(self.spark, self.tables, self._given_samples, self.latest_end, self.zero_fill)
+        other.segments = self.segments.join(runs, "run_id", "left_semi")
+        other._persisted = self._persisted
+        return other
+
     def finish(self, result: DataFrame) -> DataFrame:
         """Materialise a result with a reliable checkpoint and release the persisted stages."""
         checkpoint_root(self.spark)

@@ -254,12 +254,17 @@ def plant_routed_dwell(spark: SparkSession, folder: str) -> DataFrame:
     if not used:
         return spark.createDataFrame([], "set_id string, run_id bigint, rule_id string, "
                                          "duration bigint, occur_pct double")
-    rule_list = rs.rules_of(plan.validated_rules, used)
     routing = F.coalesce(
         F.create_map(*[x for k, v in latest.items() for x in (F.lit(k), F.lit(v))])[F.col("plant_id")],
         F.when(F.col("plant_no") == 3, F.lit(fallback)))
-    run_sets = plan.runs_meta.select("run_id", routing.alias("set_id"))
-    episodes = plan.episodes(rule_list).join(run_sets, ["run_id", "set_id"], "left_semi")
+    run_sets = plan.reuse(plan.runs_meta.select("run_id", routing.alias("set_id")).where("set_id is not null"))
+    # Each run meets the rules of its own set only; runs without a set are not even read.
+    plan.run_days = plan.run_days.join(run_sets, "run_id", "left_semi")
+    episodes = None
+    for set_id in used:
+        own = plan.with_runs(run_sets.where(F.col("set_id") == set_id).select("run_id"))
+        found = own.episodes(rs.rules_of(plan.validated_rules, [set_id]))
+        episodes = found if episodes is None else episodes.unionByName(found)
     distinct = episodes.select("set_id", "run_id", "rule_id", "start_time", "end_time", "duration")
     summary = ep.dwell_summary(distinct, plan.runs_meta, keys=("set_id", "run_id", "rule_id"))
     return plan.finish(summary.select("set_id", "run_id", "rule_id", "duration", "occur_pct"))
@@ -292,9 +297,8 @@ def plant4_category_rules(spark: SparkSession, folder: str) -> DataFrame:
     if set_id is None:
         return spark.createDataFrame([], "run_id bigint, day date, rule_id string, start_time timestamp_ntz, "
                                          "end_time timestamp_ntz, duration bigint")
-    runs4 = plan.runs_meta.where(F.col("plant_no") == 4).select("run_id")
-    return plan.finish(plan.episodes(plan.rules(set_id)).join(runs4, "run_id", "left_semi")
-                       .select(*EPISODE_COLUMNS))
+    plan.run_days = plan.run_days.where(F.col("plant_no") == 4)     # other days are neither parsed nor unzipped
+    return plan.finish(plan.episodes(plan.rules(set_id)).select(*EPISODE_COLUMNS))
 
 
 def validate_rule_sets(spark: SparkSession, folder: str) -> DataFrame:
