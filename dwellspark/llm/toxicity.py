@@ -27,15 +27,20 @@ from dwellspark.llm.linear import Example, fit_ftrl, softmax
 ROWS = 8_000
 FOLDS = 4
 MIN_DOCS = 3             # documents of the sample that must have a word for it to count
-FIT = {"epochs": 3, "rate": 0.5, "l1": 0.5, "l2": 0.1}
+FIT = {"epochs": 3, "rate": 0.5, "l2": 0.1}
+L1 = 0.07                # penalty on words, times the root of the number of texts: chance hits grow like it
 
 
 @dataclass(frozen=True)
 class Chain:
-    """`words` are sorted word hashes; each link's weights cover them, a constant and the links before."""
+    """`words` are sorted word hashes; each link's weights cover them, a constant and the links before.
+
+    `threshold` parts the last label best in texts that the models had not seen.
+    """
 
     words: np.ndarray
     links: tuple[np.ndarray, ...]
+    threshold: float = 0.5
 
     def chances(self, text: str | None) -> list[float]:
         """Probability of every label, in the order of the chain."""
@@ -64,21 +69,34 @@ def chances(found: np.ndarray, size: int, links: Sequence[np.ndarray]) -> list[f
     return out
 
 
-def fit_chain(texts: list[np.ndarray], labels: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """One model per column of `labels`, for texts given as numbers of known words."""
+def best_threshold(chance: np.ndarray, truth: np.ndarray) -> float:
+    """The threshold with the highest F1 score, in the middle of the gap below it; 0.5 if no row is positive."""
+    if not truth.any():
+        return 0.5
+    order = np.argsort(-chance, kind="stable")
+    ranked, hits = chance[order], np.cumsum(truth[order])
+    score = 2 * hits / (np.arange(1, len(hits) + 1) + truth.sum())
+    last = np.append(ranked[1:] < ranked[:-1], True)          # equal chances stay together
+    at = int(np.argmax(np.where(last, score, 0)))
+    return float((ranked[at] + (ranked[at + 1] if at + 1 < len(ranked) else 0)) / 2)
+
+
+def fit_chain(texts: list[np.ndarray], labels: np.ndarray, size: int) -> tuple[tuple[np.ndarray, ...], float]:
+    """One model per column of `labels`, for texts given as numbers of known words, and the last one's threshold."""
     links, before = [], np.zeros((len(texts), 0))
+    fit = FIT | {"l1": L1 * len(texts) ** 0.5}
+    folds = np.random.default_rng(0).permutation(len(texts)) % FOLDS       # labels may follow the order of rows
     for k in range(labels.shape[1]):
         examples: list[Example] = [(*_row(t, size, b), int(y)) for t, b, y in zip(texts, before, labels[:, k], strict=True)]
-        links.append(fit_ftrl(examples, size + 1 + k, 2, **FIT))
-        if k + 1 < labels.shape[1]:
-            unseen = np.zeros(len(texts))
-            for fold in range(FOLDS):
-                model = fit_ftrl([e for i, e in enumerate(examples) if i % FOLDS != fold], size + 1 + k, 2, **FIT)
-                for i in range(fold, len(texts), FOLDS):
-                    used, values, _ = examples[i]
-                    unseen[i] = softmax(values @ model[used])[1]
-            before = np.column_stack([before, unseen])
-    return tuple(links)
+        links.append(fit_ftrl(examples, size + 1 + k, 2, **fit))
+        unseen = np.zeros(len(texts))
+        for fold in range(FOLDS):
+            model = fit_ftrl([e for e, own in zip(examples, folds, strict=True) if own != fold], size + 1 + k, 2, **fit)
+            for i in np.flatnonzero(folds == fold):
+                used, values, _ = examples[i]
+                unseen[i] = softmax(values @ model[used])[1]
+        before = np.column_stack([before, unseen])
+    return tuple(links), best_threshold(before[:, -1], labels[:, -1])
 
 
 def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> Chain:
@@ -101,16 +119,17 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -
     texts = [np.frombuffer(r["words"], np.uint64) for r in rows]
     seen, counts = np.unique(np.concatenate(texts), return_counts=True)
     seen = seen[counts >= MIN_DOCS]
-    links = fit_chain([known_words(t, seen) for t in texts], np.array([r["y"] for r in rows]), len(seen))
+    links, threshold = fit_chain([known_words(t, seen) for t in texts], np.array([r["y"] for r in rows]), len(seen))
     used = np.flatnonzero(np.any([np.any(link[:len(seen)], axis=1) for link in links], axis=0))
-    return Chain(seen[used], tuple(np.concatenate([link[used], link[len(seen):]]) for link in links))
+    return Chain(seen[used], tuple(np.concatenate([link[used], link[len(seen):]]) for link in links), threshold)
 
 
 def rate_toxicity(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = ("quality", "toxic"),
-                  threshold: float = 0.5) -> DataFrame:
+                  threshold: float | None = None) -> DataFrame:
     """doc_id, a probability p_<category> for each category, and flagged: whether the last one, toxicity,
-    reaches the threshold."""
+    reaches the threshold, by default the one that served best on texts the models had not seen."""
     chain = train_chain(docs, labels, categories)
+    threshold = chain.threshold if threshold is None else threshold
     names = [f"p_{c}" for c in categories]
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
