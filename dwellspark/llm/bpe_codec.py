@@ -29,7 +29,7 @@ from dwellspark.llm.common import worker_value
 
 VOCABULARY = "word_bpe_49k.json"
 KEPT_PARTS = 500_000     # parts of texts whose ids a Python worker keeps; others are encoded for each batch
-BATCH = 1000             # texts encoded together
+BATCH = 2500             # texts encoded together
 SHORT = 64               # words up to this length are encoded together
 NO_PAIR = 1 << 62
 
@@ -159,17 +159,17 @@ class WordCodec:
         self.names = pa.array([names.get(i) for i in range(max(names) + 1)], pa.string())
         self.parts: dict[str, bytes] = {}
 
-    def words(self, part: str) -> list[str]:
-        """The words of a part, cleaned and written in the vocabulary's signs for bytes."""
+    def words(self, part: str) -> str:
+        """The words of a part, cleaned, written in the vocabulary's signs for bytes and joined by spaces."""
         clean = part.lower() if part.isascii() else normalize("NFC", part).replace("Σ", "σ").lower()
         letters = clean[:-1] if clean[-1:] in (".", ",") else clean       # letters never share a word with these
         if letters.isalpha():
-            end = [] if letters is clean else [clean[-1]]
-            return [letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.signs), *end]
+            word = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.signs)
+            return word if letters is clean else f"{word} {clean[-1]}"
         if len(split := self.mark.split(part)) > 1:        # special tokens stand for themselves anywhere
-            return [word for piece in split for word in ([piece] if piece in self.marks else self.words(piece))]
+            return " ".join(words for piece in split if (words := piece if piece in self.marks else self.words(piece)))
         clean = self.splitter.normalizer.normalize_str(part)
-        return [word for word, _ in self.splitter.pre_tokenizer.pre_tokenize_str(clean)] if clean else []
+        return " ".join([word for word, _ in self.splitter.pre_tokenizer.pre_tokenize_str(clean)]) if clean else ""
 
     def merged(self, words: set[str]) -> dict[str, bytes]:
         """The ids of each word."""
@@ -198,13 +198,14 @@ class WordCodec:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, four bytes each; nothing for null."""
-        # Case is lost anyway; beyond these characters it must go after composition, part by part.
-        texts = [text.lower() if text and (text.isascii() or max(text) < "\u0300") else text or "" for text in texts]
+        # Case is lost anyway; beyond Latin-1 it must go after composition, part by part.
+        texts = [text.lower() if text and _is_latin(text) else text or "" for text in texts]
         # White space always parts words.
         new = set().union(*(text.split(" ") for text in texts)) - self.parts.keys()
         words = {part: self.words(part) for part in new}
-        ids = self.merged({word for own in words.values() for word in own})
-        self.parts |= {part: ids[own[0]] if len(own) == 1 else b"".join(map(ids.__getitem__, own))
+        ids = self.merged(set().union(*(own.split(" ") for own in words.values())) - {""})
+        ids[""] = b""
+        self.parts |= {part: b"".join(map(ids.__getitem__, own.split(" "))) if " " in own else ids[own]
                        for part, own in words.items()}
         found = [b"".join(map(self.parts.__getitem__, text.split(" "))) for text in texts]
         if len(self.parts) > KEPT_PARTS:
@@ -213,6 +214,14 @@ class WordCodec:
         return found
 
 
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def codec(path: str) -> WordCodec:
     """The worker's own codec for a vocabulary file."""
     return worker_value(f"word_codec {path}", lambda: WordCodec(path))

@@ -26,6 +26,7 @@ from dwellspark.llm.linear import Example, fit_ftrl, softmax
 
 ROWS = 8_000
 FOLDS = 4
+LEAST_CHANCE = 0.1       # documents less likely toxic are not flagged, however few examples there were
 MIN_DOCS = 3             # documents of the sample that must have a word for it to count
 FIT = {"epochs": 3, "rate": 0.5, "l2": 0.1}
 L1 = 0.07                # penalty on words, times the root of the number of texts: chance hits grow like it
@@ -96,7 +97,7 @@ def fit_chain(texts: list[np.ndarray], labels: np.ndarray, size: int) -> tuple[t
                 used, values, _ = examples[i]
                 unseen[i] = softmax(values @ model[used])[1]
         before = np.column_stack([before, unseen])
-    return tuple(links), best_threshold(before[:, -1], labels[:, -1])
+    return tuple(links), max(LEAST_CHANCE, best_threshold(before[:, -1], labels[:, -1]))
 
 
 def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> Chain:
