@@ -1,12 +1,15 @@
-"""Passages that repeat across the corpus, by a sparse suffix index.
+"""Passages that repeat across the corpus, by a sparse suffix array.
 
-A passage repeats if every run of `min_words` words in it also occurs elsewhere. Comparing all these
-runs would take a row for every word, so first only suffixes at minimisers are compared: the word whose
-short run of words has the lowest hash within each window of `WINDOW` words. Every run of `min_words`
-words holds one near its start, and two copies of a run hold the same one, followed by the same
-`min_words - WINDOW + 1` words. So where these first words of a suffix occur only once, no run around it
-repeats. If all places of a suffix have the same words around it too, all runs there repeat. Only the
-runs around the other suffixes, mostly at the ends of copied passages, are compared one by one.
+Suffixes are kept at minimisers only: the word whose short run of words has the lowest hash within each
+window of `WINDOW` words. Every run of `min_words` words holds one near its start, and two copies of a run
+hold the same one, followed by the same `min_words - WINDOW + 1` words. All suffixes are sorted across the
+cluster by these first words (by their hash, which brings the same ones together), so that copies become
+neighbours, and matches are extended to the left and right, up to the runs of `min_words` words around them.
+Where all neighbours with the same first words also have the same words around, all runs there repeat. Around
+the others, mostly at the ends of copied passages, the runs are compared one by one.
+
+The sort deals the places of one frequent passage to several tasks. A task does not see how its first and last
+group go on elsewhere, so their runs are compared one by one too.
 
 Defined results: words are lower-cased and punctuation is ignored; null and short texts have no
 passages; a passage repeated within one document counts; passages that overlap become one; repeated
@@ -19,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +31,9 @@ from dwellspark.llm.common import dealt_anew, rolling_hashes, stage_cut, word_ha
 MIN_WORDS = 50
 WINDOW = 16              # neighbouring words of which one suffix at least is kept
 SEED = 4                 # words hashed to choose it
+AT_ONCE = 100_000        # sorted suffixes compared at once
 BASE = 0x9E3779B97F4A7C15
+SUFFIX = ["key", "around", "doc_id", "place"]
 
 
 def minimisers(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,24 +58,59 @@ def span_hashes(words: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndar
 
 
 def _suffixes(min_words: int):
-    """Every suffix kept: the hash of its first words (key) and of all runs it stands for (around)."""
+    """Every suffix kept: the hash of its first words (key) and of all runs it stands for (around), and the
+    first of these runs with the number of further ones (place)."""
     head = min_words - WINDOW + 1
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.empty((5, 0), np.int64)]
+            found = [np.empty((4, 0), np.int64)]
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 words = word_hashes(text)
                 at, first, last = minimisers(words, min_words)
                 if len(at):
                     hashed = span_hashes(words)
-                    found.append(np.stack([np.full(len(at), doc_id), first, last, hashed(at, at + head),
-                                           hashed(first, last + min_words)]))
-            yield pd.DataFrame(dict(zip(["doc_id", "first", "last", "key", "around"], np.concatenate(found, axis=1),
-                                        strict=True)))
+                    found.append(np.stack([hashed(at, at + head), hashed(first, last + min_words),
+                                           np.full(len(at), doc_id), first * WINDOW + last - first]))
+            yield pd.DataFrame(dict(zip(SUFFIX, np.concatenate(found, axis=1), strict=True)))
     return apply
 
 
+def _matches(rows: np.ndarray, opening: bool, closing: bool) -> pa.RecordBatch:
+    """Sorted suffixes that share their first words with a neighbour, with the lowest document of these, and
+    whether all have the same words around; not known of a group that may go on before or after the rows."""
+    key, around, doc_id, place = rows[:, np.append(True, (np.diff(rows) != 0).any(axis=0))]
+    starts = np.append(0, np.flatnonzero(np.diff(key)) + 1)
+    ends = np.append(starts[1:], len(key))
+    alike = around[starts] == around[ends - 1]
+    alike[0] &= not opening
+    alike[-1] &= not closing
+    group = np.repeat(np.arange(len(starts)), ends - starts)
+    kept = np.flatnonzero(((ends - starts > 1) | ~alike)[group])
+    first, group = place[kept] // WINDOW, group[kept]
+    columns = [doc_id[kept], first.astype(np.int32), (first + place[kept] % WINDOW).astype(np.int32),
+               np.minimum.reduceat(doc_id, starts)[group], alike[group]]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
+                                      ["doc_id", "first", "last", "first_doc_id", "alike"])
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compares the sorted suffixes of one task; the last group waits for the rows that follow."""
+    held, bound, opening = [np.empty((4, 0), np.int64)], AT_ONCE, True
+    for batch in batches:
+        held.append(np.stack([column.to_numpy() for column in batch.columns]))
+        if sum(part.shape[1] for part in held) >= bound:
+            rows = np.concatenate(held, axis=1)
+            last = int(np.searchsorted(rows[0], rows[0, -1]))
+            held, bound = [rows[:, last:]], AT_ONCE + 2 * (rows.shape[1] - last)
+            if last:
+                yield _matches(rows[:, :last], opening, False)
+                opening = False
+    rows = np.concatenate(held, axis=1)
+    if rows.shape[1]:
+        yield _matches(rows, opening, True)
+
+
 def _single_runs(min_words: int):
     """Every run of `min_words` words that starts within the given stretches of a text."""
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,10 +147,10 @@ def _passages(min_words: int):
     return apply
 
 
-def _repeated(places: DataFrame, *more: F.Column) -> DataFrame:
-    """The keys found at more than one place, with the lowest document that has them."""
-    return places.groupBy("key").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"),
-                                     F.min("first").alias("low"), F.max("first").alias("high"), *more) \
+def _repeated(runs: DataFrame) -> DataFrame:
+    """The keys of runs found at more than one place, with the lowest document that has them."""
+    return runs.groupBy("key").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"),
+                                   F.min("first").alias("low"), F.max("first").alias("high")) \
         .where("first_doc_id < last_doc_id or low < high").drop("last_doc_id", "low", "high")
 
 
@@ -117,9 +158,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per passage of at least `min_words` words that also occurs elsewhere: doc_id, start and
     words (counted in words), and first_doc_id, the lowest document that has its beginning."""
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    suffixes = docs.mapInPandas(_suffixes(min_words), "doc_id long, first int, last int, key long, around long")
-    twice = _repeated(suffixes, (F.min("around") == F.max("around")).alias("alike"))
-    found = stage_cut(suffixes.select("doc_id", "first", "last", "key").join(dealt_anew(twice), "key").drop("key"))
+    suffixes = docs.mapInPandas(_suffixes(min_words), ", ".join(f"{name} long" for name in SUFFIX))
+    found = stage_cut(suffixes.repartitionByRange(*SUFFIX).sortWithinPartitions(*SUFFIX).mapInArrow(
+        _neighbours, "doc_id long, first int, last int, first_doc_id long, alike boolean"))
     unlike = found.where("not alike").groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("stretches"))
     single = stage_cut(docs.join(unlike, "doc_id").mapInPandas(_single_runs(min_words), "doc_id long, first int, key long"))
     single = single.join(dealt_anew(_repeated(single)), "key").withColumn("last", F.col("first"))

@@ -5,11 +5,13 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from dwellspark.llm import suffix_dedup
 from dwellspark.llm.components import connected_components
 from dwellspark.llm.decontaminate import contaminated
 from dwellspark.llm.html_text import Page, extract_text
@@ -244,6 +246,33 @@ def test_passages_quoted_from_a_copied_text_are_whole(spark):
     found = repeated_passages(docs.union(docs)).collect()
     assert {(r.doc_id, w) for r in found for w in range(r.start, r.start + r.words)} == want
     assert sorted(r.words for r in found if r.doc_id >= 14) == list(range(50, 61))
+    # The same from many tasks, so that groups of equal suffixes lie across their borders.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert set(repeated_passages(docs).collect()) == set(found)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_sorted_suffixes_are_compared_alike_in_any_batches(monkeypatch):
+    rng = random.Random(13)
+    rows = sorted((rng.randrange(-40, 40), rng.randrange(2), rng.randrange(30), rng.randrange(99)) for _ in range(300))
+    rows = sorted(rows + rows[:50])
+    groups = {}
+    for row in rows:
+        groups.setdefault(row[0], set()).add(row)
+    want = set()
+    for key, group in groups.items():
+        alike = len({g[1] for g in group}) == 1 and key not in (rows[0][0], rows[-1][0])
+        if len(group) > 1 or not alike:
+            want |= {(g[2], g[3] // 16, g[3] // 16 + g[3] % 16, min(g[2] for g in group), alike) for g in group}
+    for at_once, size in ((1, 1), (7, 3), (50, 40), (10_000, 40)):
+        monkeypatch.setattr(suffix_dedup, "AT_ONCE", at_once)
+        batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[i:i + size], strict=True)],
+                                              suffix_dedup.SUFFIX) for i in range(0, len(rows), size)]
+        found = [tuple(r.values()) for b in suffix_dedup._neighbours(iter(batches)) for r in b.to_pylist()]
+        assert set(found) == want
+    assert list(suffix_dedup._neighbours(iter([]))) == []
 
 
 def test_fingerprints_follow_the_edit(spark):
