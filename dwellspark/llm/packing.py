@@ -3,7 +3,7 @@
 Pieces are dealt at random into shards of about `SHARD` pieces. Within a shard they are packed best
 fit first, then a local search empties sequences: it takes the least filled one and moves its pieces
 to others, or exchanges one or two of them for a shorter one there, so that each step raises the sum
-of squared fills, until nothing more can be emptied or the fewest possible sequences are reached.
+of squared fills, until every sequence with room was tried or the fewest possible are reached.
 A shard wastes less than one sequence or two, however large the corpus is.
 
 Defined results: a null or empty text is one piece that holds only the end token. A document longer
@@ -27,7 +27,6 @@ from dwellspark.llm.tokens import vocabulary_path, word_ids
 CAPACITY = 1024
 END_ID = 2
 SHARD = 20_000
-PATIENCE = 40            # sequences tried in a row without emptying one before the search stops
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -87,10 +86,10 @@ class Bins:
             open_at[free[b]] = True
         return np.array(free, np.int64)
 
-    def search(self, patience: int = PATIENCE) -> None:
-        """Empty sequences until none can go or `patience` attempts in a row have failed."""
-        left, failed, tried = int((self.free < self.capacity).sum()), 0, np.zeros(len(self.free), bool)
-        while left > self.fewest and failed < patience:
+    def search(self) -> None:
+        """Empty sequences until the fewest possible are left or each with room was tried."""
+        left, tried = int((self.free < self.capacity).sum()), np.zeros(len(self.free), bool)
+        while left > self.fewest:
             rest = np.where(tried | (self.free == self.capacity), -1, self.free)
             source = int(rest.argmax())
             if rest[source] <= 0:
@@ -98,10 +97,7 @@ class Bins:
             while self.free[source] < self.capacity and self._give_away(source):
                 pass
             tried[source] = True
-            if self.free[source] == self.capacity:
-                left, failed = left - 1, 0
-            else:
-                failed += 1
+            left -= int(self.free[source] == self.capacity)
 
     def _give_away(self, source: int) -> bool:
         """One move or exchange out of `source` that raises the sum of squared fills."""
@@ -109,18 +105,21 @@ class Bins:
         own = own[np.argsort(-self.lengths[own], kind="stable")]
         others = (self.free > 0) & (self.free < self.capacity)
         others[source] = False
+        fill = self.capacity - self.free[source]
         for i in own:
-            room = np.where(others & (self.free >= self.lengths[i]), self.free, self.capacity + 1)
+            fits = others & (self.free >= self.lengths[i]) & (self.capacity - self.free + self.lengths[i] > fill)
+            room = np.where(fits, self.free, self.capacity + 1)
             if room[best := int(room.argmin())] <= self.capacity:
                 self._shift([i], source, best)
                 return True
         theirs = np.flatnonzero(others[self.owner])
         space = self.free[self.owner[theirs]]
-        fill = self.capacity - self.free[source]
-        pairs = [[i] for i in own] + [[i, j] for n, i in enumerate(own[:8]) for j in own[n + 1:8]]
+        sizes = self.lengths[own]
+        own = own[np.append(np.ones(len(own[:2]), bool), sizes[2:] != sizes[:-2])]    # two of each length will do
+        pairs = {int(self.lengths[i] + self.lengths[j]): [i, j] for n, i in enumerate(own) for j in own[n + 1:]}
         best = None
-        for give in pairs:
-            gain = self.lengths[give].sum() - self.lengths[theirs]
+        for size, give in (pairs | {int(self.lengths[i]): [i] for i in own}).items():
+            gain = size - self.lengths[theirs]
             rises = (gain > 0) & (gain <= space) & (self.capacity - space + gain > fill)
             if rises.any():
                 left_over = np.where(rises, space - gain, self.capacity)

@@ -18,7 +18,7 @@ from dwellspark.llm.html_text import Page, extract_text
 from dwellspark.llm.language_id import identify_languages, keep_identified
 from dwellspark.llm.line_dedup import remove_repeated_lines
 from dwellspark.llm.lz_fingerprint import compare_edited, fingerprint, text_of
-from dwellspark.llm.packing import pack_documents, packed_sequences
+from dwellspark.llm.packing import Bins, pack_documents, packed_sequences
 from dwellspark.llm.range_coder import decode, encode
 from dwellspark.llm.simhash import near_duplicate_groups
 from dwellspark.llm.suffix_dedup import repeated_passages
@@ -60,6 +60,15 @@ def test_connected_components_match_union_find(spark):
     assert rows_of(found, "node", "component") == {(n, low) for n, low in lowest.items() if n != low}
 
 
+def test_short_items_and_scripts_without_spaces_leak_whole(spark):
+    # Invented benchmark items and documents.
+    items = [(1, "Which river floods?"), (2, "空は青い。"), (3, "山の上に雪がある"), (4, "!?"), (5, "")]
+    texts = ["So: which RIVER floods", "which river never floods", "昨日、空は青い。そう言った", "山の上に雪がある。", "青い空は", None, "!?"]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = contaminated(docs_of(spark, texts), benchmark)
+    assert rows_of(found, "doc_id", "item_id", "coverage") == {(10, 1, 1.0), (12, 2, 1.0), (13, 3, 1.0)}
+
+
 def slow_simhash(text):
     words = (text or "").encode().lower().split()
     if not words:
@@ -212,6 +221,22 @@ def test_packing_keeps_every_token_in_few_sequences(spark):
     assert sequences[first.sequence_id][first.offset:first.offset + first.length] == ids[0].tolist()
 
 
+@pytest.mark.parametrize("parts", [2, 3, 5, 300])
+def test_packing_search_comes_close_to_full_sequences(parts):
+    """Pieces cut from full sequences, so that as many sequences would do."""
+    rng = np.random.default_rng(parts)
+    cuts = [np.sort(rng.choice(np.arange(1, 1024), parts - 1, replace=False)) for _ in range(150)]
+    lengths = np.concatenate([np.diff(np.concatenate(([0], c, [1024]))) for c in cuts])
+    bins = Bins(rng.permutation(lengths), 1024)
+    squares = [int(((1024 - bins.free) ** 2).sum())]
+    shift = bins._give_away
+    bins._give_away = lambda source: (moved := shift(source), squares.append(int(((1024 - bins.free) ** 2).sum())))[0]
+    bins.search()
+    assert squares == sorted(squares)
+    assert (np.bincount(bins.owner, bins.lengths, minlength=len(bins.free)) == 1024 - bins.free).all()
+    assert 150 <= (bins.free < 1024).sum() <= 152
+
+
 def test_repeated_passages_cover_shared_words(spark):
     rng = random.Random(9)
     shared, other = sentence(rng, 60), sentence(rng, 52)
