@@ -54,7 +54,7 @@ class DwellPlan:
         Persisted partitions lost with an executor are recomputed from lineage.
         """
         self._persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-        df.count()
+        df.select().write.format("noop").mode("overwrite").save()
         return df
 
     def variant(self, latest_end: bool, zero_fill: bool) -> "DwellPlan":

@@ -21,6 +21,7 @@ from dwellspark.plans.context import DwellPlan
 from dwellspark.session import checkpoint_root, work_dir
 from dwellspark.sinks import stored
 from dwellspark.sources import rule_sets as rs
+from dwellspark.sources.tables import read_table
 
 EPISODE_COLUMNS = ["run_id", "day", "rule_id", "start_time", "end_time", "duration"]
 
@@ -91,12 +92,9 @@ class DwellTargets:
     @classmethod
     def seeded(cls, spark: SparkSession, folder: str) -> "DwellTargets":
         """New tables under the checkpoint root holding the folder's stored rows."""
-        plan = _plan(spark, folder)
         root = work_dir(spark, "dwell-targets")
-        return cls(
-            stored.stage_copy(spark, plan.table("prior_episodes"), f"{root}/episodes", stored.EPISODE_SCHEMA),
-            stored.stage_copy(spark, plan.table("prior_summary"), f"{root}/summary", stored.SUMMARY_SCHEMA),
-        )
+        return cls(*[stored.stage_copy(spark, read_table(spark, folder, f"prior_{name}"), f"{root}/{name}", schema)
+                     for name, schema in (("episodes", stored.EPISODE_SCHEMA), ("summary", stored.SUMMARY_SCHEMA))])
 
 
 def dwell_report_rows(spark: SparkSession, folder: str, set_id: str = config.DEFAULT_SET_ID,
