@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import os
-
-import numpy as np
+import struct
 
 from dwellspark.llm.common import worker_value
 
@@ -31,10 +30,15 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.pieces = self.tokenizer.model.tokenize
         self.line_end = self.whole("\n")
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)    # for a few ids much faster than by an array
 
     def __missing__(self, key: str | tuple[str]) -> bytes | None:
         word, space = (key, " ") if isinstance(key, str) else (key[0], "")
@@ -46,7 +50,11 @@ class WordIds(dict):
                 return self.line_end.join(map(self.__getitem__, [lines[0] if space else (lines[0],), *zip(lines[1:])]))
         if word[-1] in ".," and word[:-1].isalpha():
             return self[word[:-1] if space else (word[:-1],)] + self[(word[-1],)]
-        ids = self.whole(space + word)
+        if word.isascii() and word.isalpha():
+            # The split rule leaves such a word whole, so the model can take it at once, with Ġ for the space.
+            ids = self._packed([t.id for t in self.pieces("Ġ" + word if space else word)])
+        else:
+            ids = self.whole(space + word)
         if len(self) < KEPT_WORDS:
             self[key] = ids
         return ids

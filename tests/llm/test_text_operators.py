@@ -158,6 +158,15 @@ def test_word_ids_equal_whole_encoding():
         assert encoder.encode(text) == encoder.whole(text), repr(text)
 
 
+def test_words_of_letters_need_no_splitting(monkeypatch):
+    encoder, rng = WordIds(vocabulary_path()), random.Random(8)
+    texts = ["".join(rng.choice("aeThinrsZ ") for _ in range(40)).strip() for _ in range(300)]
+    texts = [" ".join(t.split()) for t in texts]
+    expected = [encoder.whole(t) for t in texts]
+    monkeypatch.setattr(encoder, "whole", None)
+    assert [encoder.encode(t) for t in texts] == expected
+
+
 @pytest.mark.parametrize("end", ["", "\n", "\n\nlast", " more\nwords"])
 def test_word_ids_of_many_lines_without_spaces(end):
     encoder, rng = WordIds(vocabulary_path()), random.Random(13)
